@@ -1,0 +1,110 @@
+"""Training rows condensed into weighted cells.
+
+MLlib's trees split on at most 32 quantile bins per feature, so they cannot tell apart rows that
+share all their bins. Such rows are counted once, here, and the learner makes its hundreds of
+passes over the counts. With four numeric features and the 4 x 5 codes that is at most 42 million
+weighted rows, whether the input holds a million rows or a trillion.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetwear.functions.draws import uniform
+from fleetwear.schema import CODED_FEATURES, FEATURES, TARGET, TRAINING_RANGES
+from fleetwear.session import checkpoint
+
+MAX_BINS = 32
+
+_EDGE_SAMPLE_ROWS = 20_000
+_CELLS_PER_PARTITION = 25_000
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The inner bin edges of each feature, in the order in which the model takes the features."""
+
+    edges: dict[str, list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES) -> Self:
+        """Place edges at the quantiles of a sample of about 20,000 distinct rows.
+
+        A coded feature gets as many bins as it has codes. Their edges lie halfway between its
+        most frequent values, so a synthetic row's fractional code joins the nearest real one.
+        """
+        in_sample = uniform("bin edges", *features) * row_count < _EDGE_SAMPLE_ROWS
+        sample = rows.where(in_sample).select(*features).distinct().toArrow().to_pandas()
+        edges = {}
+        for name in features:
+            if name in CODED_FEATURES:
+                codes = TRAINING_RANGES[name].high - TRAINING_RANGES[name].low + 1
+                frequent = sample[name].value_counts().sort_index().nlargest(codes).index.sort_values()
+                found = (frequent[1:] + frequent[:-1]) / 2
+            else:
+                found = sample[name].quantile([step / MAX_BINS for step in range(1, MAX_BINS)]).dropna()
+            edges[name] = sorted({float(edge) for edge in found}) or [0.0]
+        return cls(edges)
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns that :meth:`apply` adds."""
+        return [f"{name}_bin" for name in self.edges]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add each feature's bin number."""
+        return Bucketizer(
+            splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
+            inputCols=list(self.edges),
+            outputCols=self.columns,
+            handleInvalid="keep",
+        ).transform(rows)
+
+    def vector(self) -> Column:
+        """The bin numbers as the ``features`` vector of a model."""
+        numbers = array_to_vector(F.array(*(F.nvl(name, F.lit(0.0)) for name in self.columns)))
+        return numbers.alias("features", metadata={"ml_attr": {"num_attrs": len(self.edges)}})
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A checkpointed table of ``features``, ``label`` and ``weight``, the number of rows in the cell."""
+
+    table: DataFrame
+    bins: Bins
+    class_rows: tuple[int, int]
+
+    @classmethod
+    def of(cls, train: DataFrame) -> Self:
+        """Bin and count training rows. The table's layout depends on its content alone."""
+        class_rows = tuple(train.agg(*(F.count_if(F.col(TARGET) == label) for label in (0, 1))).first())
+        if not sum(class_rows):
+            raise ValueError("There are no labelled rows with complete features to train on.")
+        bins = Bins.fit(train, sum(class_rows))
+        key = [*bins.columns, TARGET]
+        most_cells = min(sum(class_rows), 2 * math.prod(len(edges) + 1 for edges in bins.edges.values()))
+        counted = (
+            bins.apply(train)
+            .groupBy(*key)
+            .agg(F.count("*").cast("double").alias("weight"))
+            .repartition(max(2, math.ceil(most_cells / _CELLS_PER_PARTITION)), F.xxhash64(*key))
+            .sortWithinPartitions(*key)
+        )
+        label = F.col(TARGET).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+        return cls(checkpoint(counted).select(bins.vector(), label, "weight"), bins, class_rows)
+
+    def balanced(self) -> Self:
+        """With each class weighted by n / (2 * its rows), so that both count equally."""
+        negative, positive = (sum(self.class_rows) / (2 * max(rows, 1)) for rows in self.class_rows)
+        weight = F.col("weight") * F.when(F.col("label") == 1, positive).otherwise(negative)
+        return replace(self, table=self.table.withColumn("weight", weight))
+
+    def weight_share(self, rows: float) -> float:
+        """The share of all weight that lets a leaf of so many rows, and no smaller one, stand."""
+        return min((rows - 1e-6) / sum(self.class_rows), 0.499)
