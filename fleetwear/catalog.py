@@ -32,6 +32,7 @@ _JOBS = (
     quality.decode_categories,
     quality.training_range_quarantine,
     preparation.prepare_training_data,
+    preparation.fold_audit,
     preparation.feature_vectors,
     preparation.stratified_split,
     preparation.stable_split,
@@ -52,6 +53,7 @@ _JOBS = (
     drift.drift_histograms,
     drift.mean_shift,
     drift.injected_drift_check,
+    drift.delivery_drift,
     drift.fleet_serving_drift,
     drift.weekly_ks_drift_approx,
     drift.weekly_score_drift,

@@ -1,4 +1,4 @@
-"""The command line: run one job and store its result in the workspace."""
+"""The command line: list the jobs, run one, or import CSV files."""
 
 import argparse
 import inspect
@@ -6,20 +6,25 @@ import logging
 from collections.abc import Sequence
 
 from fleetwear.catalog import JOBS
+from fleetwear.plans.ingestion import import_csv_delivery
 from fleetwear.session import build_session
 from fleetwear.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Parse the arguments and list the jobs or run one. A job that fails ends the program with an error."""
+    """Carry out one command. A job that fails ends the program with an error."""
     options = _parser().parse_args(arguments)
-    if options.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        return
-
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetwear").setLevel(logging.INFO)
+    options.action(options)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     job = JOBS[options.job]
     storage = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
@@ -28,13 +33,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"The whole result is in {workspace.path('results')}/{options.job}")
 
 
+def _import_csv(options: argparse.Namespace) -> None:
+    import_csv_delivery(build_session(options.master), options.original, options.augmented, options.data_dir)
+
+
 def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--data-dir", required=True, help="the folder of input tables")
+    on_spark.add_argument("--master", help="the Spark master, unless spark-submit names it")
+
     parser = argparse.ArgumentParser(prog="fleetwear", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job and what it does")
-    run = commands.add_parser("run", help="run one job")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="show every job and what it does").set_defaults(action=_list_jobs)
+
+    run = commands.add_parser("run", parents=[on_spark], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name that 'list' shows")
-    run.add_argument("--data-dir", required=True, help="the folder of input tables")
     run.add_argument("--output-dir", required=True, help="the workspace for tables, reports and models")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    run.set_defaults(action=_run_job)
+
+    load = commands.add_parser("import-csv", parents=[on_spark], help="make input tables from two CSV files")
+    load.add_argument("original", help="the CSV file of the reference cohort")
+    load.add_argument("augmented", help="the same records with the current cohort appended")
+    load.set_defaults(action=_import_csv)
     return parser

@@ -1,11 +1,13 @@
 """Strict reading of JSON text that comes from outside."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetwear.functions.values import DECIMAL_PATTERN
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_flaw"}
 _WHITE_SPACE = " \t\r\n"
 
 
@@ -19,29 +21,49 @@ def parse_strictly(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def json_objects(text: Column, fields: str) -> Column:
+    """The objects of a JSON array, or a single object alone, read against declared fields.
+
+    The result is null unless the text is one complete JSON value and all of it fits the fields'
+    types. Each struct has an extra field, ``_seal``, that means nothing to the caller.
+    """
+    return _parse_whole(text, f"struct<{fields}, _seal bigint>", lambda item: item["_seal"] == F.xxhash64(text))
+
+
 def json_items(text: Column) -> Column:
     """The elements of a JSON array, or any other JSON value alone, each as text.
 
     The result is null unless the text is one complete JSON value. An item starts with '{'
     exactly if it is an object: a string that starts so is given a leading space.
+    """
+    marked = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
+    return _parse_whole(marked, "string", lambda item: item == _seal(marked))
+
+
+def json_number(text: Column) -> Column:
+    """The decimal number in a field's text, bare or quoted; null for anything else."""
+    return F.when(text.rlike(rf"\A\s*+{DECIMAL_PATTERN}\s*+\z"), text.try_cast("double"))
+
+
+def _parse_whole(text: Column, item_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """Parse text as an array of items, or as one item; null if anything is wrong or left over.
 
     ``from_json`` stops after the first value and overlooks what follows. The text is therefore
-    put in an envelope that ends in its own hash, which only a clean parse reaches.
+    put in an envelope that ends in a seal, the text's own hash, which only a clean parse reaches.
     """
     is_array = opens_with(text, "[")
-    marked = F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" ')
-    items = F.when(is_array, marked).otherwise(F.concat(F.lit("["), marked, F.lit("]")))
-    seal = F.xxhash64(text).cast("string")
-    envelope = parse_strictly(F.concat(F.lit("["), items, F.lit(',["'), seal, F.lit('"]]')), "array<array<string>>")
+    items = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    envelope = F.concat(F.lit('{"parts":['), items, F.lit(",["), _seal(text), F.lit("]]}"))
 
-    def contents(parts: Column) -> Column:
-        is_sealed = (F.size(parts) == 2) & (F.get(F.get(parts, 1), 0) == seal)
-        return F.when(is_sealed & (is_array | (F.size(F.get(parts, 0)) == 1)), F.get(parts, 0))
+    def contents(parsed: Column) -> Column:
+        found, last = F.get(parsed["parts"], 0), F.get(parsed["parts"], 1)
+        is_clean = parsed["_flaw"].isNull() & is_seal(F.get(last, 0))
+        return F.when(is_clean & (is_array | (F.size(found) == 1)), found)
 
-    # Handing the envelope to a lambda has it parsed once, however often the lambda looks at it.
-    return F.transform(F.array(envelope), contents)[0]
+    # Handing the parse to a lambda has it done once, however often the lambda looks at the result.
+    parse = parse_strictly(envelope, f"parts array<array<{item_type}>>, _flaw string")
+    return F.transform(F.array(parse), contents)[0]
 
 
-def json_number(text: Column) -> Column:
-    """The decimal number in a field's text, bare or quoted; null for anything else."""
-    return F.when(text.rlike(rf"\A\s*+{DECIMAL_PATTERN}\s*+\z"), text.try_cast("double"))
+def _seal(text: Column) -> Column:
+    return F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))

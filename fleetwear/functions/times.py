@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from fleetwear.functions.values import as_column
 
 
+def utc_now() -> Column:
+    """The start of the query in UTC, as all tables hold times."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday on or before a time."""
     return F.trunc(as_column(time).cast("date"), "week")

@@ -19,6 +19,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(*columns: Column | str) -> Column:
+    """Select costly columns so that later filters reuse them.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It
+    cannot push one below a generator, which this is.
+    """
+    return F.inline_outer(F.array(F.struct(*columns)))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

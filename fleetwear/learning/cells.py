@@ -7,7 +7,6 @@ weighted rows, whether the input holds a million rows or a trillion.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -17,13 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.functions.draws import uniform
-from fleetwear.schema import CODED_FEATURES, FEATURES, TARGET, TRAINING_RANGES
+from fleetwear.operators.scaling import Scaler
+from fleetwear.schema import CODED_FEATURES, FEATURES, NUMERIC_FEATURES, TARGET, TRAINING_RANGES
 from fleetwear.session import checkpoint
 
 MAX_BINS = 32
 
 _EDGE_SAMPLE_ROWS = 20_000
-_CELLS_PER_PARTITION = 25_000
+_FEWEST_CELLS_PER_PARTITION, _MOST_CELLS_PER_PARTITION = 8_000, 500_000
+
+# What a task costs before it has looked at a cell, and what each node it reports on adds to that,
+# both as the number of cells that it could route through one tree in the same time.
+_COST_OF_A_TASK, _COST_OF_A_NODE = 25_000, 128
 
 
 @dataclass(frozen=True)
@@ -33,24 +37,20 @@ class Bins:
     edges: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_count: int, features: Sequence[str] = FEATURES) -> Self:
-        """Place edges at the quantiles of a sample of about 20,000 distinct rows.
+    def fit(cls, rows: DataFrame, row_count: int, scaler: Scaler) -> Self:
+        """Place the edges for standardised rows.
 
-        A coded feature gets as many bins as it has codes. Their edges lie halfway between its
-        most frequent values, so a synthetic row's fractional code joins the nearest real one.
+        A numeric feature is cut at the quantiles of about 20,000 distinct rows. A coded one is cut
+        halfway between its codes, so a synthetic row's fractional code joins the nearest real one.
         """
-        in_sample = uniform("bin edges", *features) * row_count < _EDGE_SAMPLE_ROWS
-        sample = rows.where(in_sample).select(*features).distinct().toArrow().to_pandas()
-        edges = {}
-        for name in features:
-            if name in CODED_FEATURES:
-                codes = TRAINING_RANGES[name].high - TRAINING_RANGES[name].low + 1
-                frequent = sample[name].value_counts().sort_index().nlargest(codes).index.sort_values()
-                found = (frequent[1:] + frequent[:-1]) / 2
-            else:
-                found = sample[name].quantile([step / MAX_BINS for step in range(1, MAX_BINS)]).dropna()
-            edges[name] = sorted({float(edge) for edge in found}) or [0.0]
-        return cls(edges)
+        in_sample = uniform("bin edges", *FEATURES) * row_count < _EDGE_SAMPLE_ROWS
+        levels = [step / MAX_BINS for step in range(1, MAX_BINS)]
+        sample = rows.where(in_sample).select(*FEATURES).distinct()
+        edges = sample.agg(*(F.percentile(name, levels).alias(name) for name in NUMERIC_FEATURES)).first().asDict()
+        for name in CODED_FEATURES:
+            codes = range(TRAINING_RANGES[name].low, TRAINING_RANGES[name].high)
+            edges[name] = [(code + 0.5 - scaler.means[name]) / scaler.scales[name] for code in codes]
+        return cls({name: sorted(set(edges[name] or [0.0])) for name in FEATURES})
 
     @property
     def columns(self) -> list[str]:
@@ -79,25 +79,28 @@ class Cells:
     table: DataFrame
     bins: Bins
     class_rows: tuple[int, int]
+    most_cells: int
 
     @classmethod
-    def of(cls, train: DataFrame) -> Self:
-        """Bin and count training rows. The table's layout depends on its content alone."""
+    def of(cls, train: DataFrame, scaler: Scaler) -> Self:
+        """Bin and count rows that the scaler has standardised. The order of the rows does not matter."""
         class_rows = tuple(train.agg(*(F.count_if(F.col(TARGET) == label) for label in (0, 1))).first())
         if not sum(class_rows):
             raise ValueError("There are no labelled rows with complete features to train on.")
-        bins = Bins.fit(train, sum(class_rows))
+        bins = Bins.fit(train, sum(class_rows), scaler)
         key = [*bins.columns, TARGET]
         most_cells = min(sum(class_rows), 2 * math.prod(len(edges) + 1 for edges in bins.edges.values()))
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        per_partition = min(max(most_cells / cores, _FEWEST_CELLS_PER_PARTITION), _MOST_CELLS_PER_PARTITION)
         counted = (
             bins.apply(train)
             .groupBy(*key)
             .agg(F.count("*").cast("double").alias("weight"))
-            .repartition(max(2, math.ceil(most_cells / _CELLS_PER_PARTITION)), F.xxhash64(*key))
+            .repartition(math.ceil(most_cells / per_partition), F.xxhash64(*key))
             .sortWithinPartitions(*key)
         )
         label = F.col(TARGET).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return cls(checkpoint(counted).select(bins.vector(), label, "weight"), bins, class_rows)
+        return cls(checkpoint(counted).select(bins.vector(), label, "weight"), bins, class_rows, most_cells)
 
     def balanced(self) -> Self:
         """With each class weighted by n / (2 * its rows), so that both count equally."""
@@ -105,6 +108,14 @@ class Cells:
         weight = F.col("weight") * F.when(F.col("label") == 1, positive).otherwise(negative)
         return replace(self, table=self.table.withColumn("weight", weight))
 
+    def for_trees(self, trees: int, depth: int) -> DataFrame:
+        """The table in as many partitions as pay off when this many trees grow at the same time.
+
+        Every partition reports on every open node, so deep trees want few and large partitions.
+        """
+        per_partition = max(_COST_OF_A_TASK / trees, _COST_OF_A_NODE * 2**depth)
+        return self.table.coalesce(math.ceil(self.most_cells / per_partition))
+
     def weight_share(self, rows: float) -> float:
         """The share of all weight that lets a leaf of so many rows, and no smaller one, stand."""
         return min((rows - 1e-6) / sum(self.class_rows), 0.499)

@@ -5,8 +5,7 @@ first how many of the drawn rows fall in each block of the ranking, then where w
 Each block is so resampled in a task of its own, and no row is ever copied per resample.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from fleetwear.functions.draws import random_key
 from fleetwear.functions.values import f1_score, is_flagged
 from fleetwear.operators.metrics import METRICS, summarise, threshold_sweep
 from fleetwear.schema import SEED
-from fleetwear.session import checkpoint
+from fleetwear.session import checkpoint, shuffle_partitions
 
 _MAX_BLOCKS_PER_GROUP = 4096
 _PARTIAL_SUMS = ("positives", "negatives", "ordered_pairs", "precision_sum", "tp", "fp")
@@ -39,21 +38,7 @@ def bootstrap_intervals(
     """
     keys = list(keys)
     sweep = checkpoint(threshold_sweep(scored, keys).where("all_pos > 0 and all_neg > 0"))
-    blocks = _blocks(sweep, keys, block_positives).withColumn(
-        "entropy", F.shiftrightunsigned(random_key("bootstrap", *keys, seed=seed), 1)
-    )
-    key_fields = sweep.select(*keys).schema.toDDL()
-    allotted = (
-        blocks.drop("steps")
-        .groupBy(*keys)
-        .applyInPandas(
-            lambda group: _allot_to_blocks(group, keys, resamples), f"{key_fields}, block bigint, draws array<bigint>"
-        )
-    )
-    partial_sums = blocks.join(allotted, [*keys, "block"]).mapInPandas(
-        partial(_resample_blocks, keys=keys),
-        f"{key_fields}, resample int, " + ", ".join(f"{name} double" for name in _PARTIAL_SUMS),
-    )
+    partial_sums = _resample(_blocks(sweep, keys, block_positives), keys, resamples, seed)
     positives, tp = F.col("positives"), F.col("tp")
     resampled = {
         "roc_auc": F.least(F.col("ordered_pairs") / (positives * F.col("negatives")), F.lit(1.0)),
@@ -93,6 +78,7 @@ def _blocks(sweep: DataFrame, keys: list[str], block_positives: int) -> DataFram
     steps = sweep.groupBy(
         *keys,
         F.floor(positives_ahead / block_size).alias("block"),
+        (F.col("all_pos") < block_size).alias("is_only_block"),
         positives_ahead.alias("positives_ahead"),
         (~is_flagged()).alias("is_cleared"),
     ).agg(
@@ -101,34 +87,60 @@ def _blocks(sweep: DataFrame, keys: list[str], block_positives: int) -> DataFram
         F.sum(F.when(pos > 0, neg).otherwise(0)).alias("level"),
     )
     step = F.array("positives_ahead", F.col("is_cleared").cast("bigint"), "above", "pos", "level")
-    return steps.groupBy(*keys, "block").agg(
+    return steps.groupBy(*keys, "block", "is_only_block").agg(
         F.flatten(F.sort_array(F.collect_list(step))).alias("steps"),
         F.sum("pos").alias("positives"),
         F.sum(F.col("above") + F.col("level")).alias("negatives"),
     )
 
 
-def _allot_to_blocks(blocks: pd.DataFrame, keys: list[str], resamples: int) -> pd.DataFrame:
-    """For each block of one group and each resample: positives and negatives drawn in it and before it."""
-    blocks = blocks.sort_values("block")
-    sizes = blocks[["positives", "negatives"]].to_numpy()
-    generator = np.random.default_rng([int(blocks["entropy"].iloc[0])])
-    within = generator.multinomial(sizes.sum(), sizes.ravel() / sizes.sum(), resamples).reshape(resamples, -1, 2)
-    draws = np.concatenate([within, within.cumsum(axis=1) - within], axis=2)
-    return blocks[[*keys, "block"]].assign(draws=[draws[:, block].ravel() for block in range(len(blocks))])
+def _resample(blocks: DataFrame, keys: list[str], resamples: int, seed: int) -> DataFrame:
+    """One row per block and resample, with what the block adds to that resample's metrics."""
 
+    @F.pandas_udf("array<array<bigint>>")
+    def allot(sizes: pd.Series, entropy: pd.Series) -> pd.Series:
+        return pd.Series(
+            [list(_allot(own.reshape(-1, 2), resamples, [key])) for own, key in zip(sizes, entropy, strict=True)]
+        )
 
-def _resample_blocks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Spread each block's draws over its steps and sum what they add to the metrics."""
-    for batch in batches:
-        sums = [
-            _resample_block(steps.reshape(-1, 5), draws.reshape(-1, 4), np.random.default_rng([entropy, block + 1]))
-            for steps, draws, entropy, block in batch[["steps", "draws", "entropy", "block"]].itertuples(index=False)
-        ]
-        resamples = len(sums[0])
-        result = batch[keys].iloc[np.repeat(np.arange(len(batch)), resamples)]
-        figures = dict(zip(_PARTIAL_SUMS, np.concatenate(sums).T, strict=True))
-        yield result.assign(resample=np.tile(np.arange(resamples, dtype=np.int32), len(batch)), **figures)
+    @F.pandas_udf("array<double>")
+    def spread(tasks: pd.DataFrame) -> pd.Series:
+        sums = []
+        for task in tasks.itertuples():
+            draws = _allot(task.sizes[None], resamples, [task.entropy])[0] if task.draws is None else task.draws
+            generator = np.random.default_rng([task.entropy, task.block + 1])
+            sums.append(_resample_block(task.steps.reshape(-1, 5), draws.reshape(-1, 4), generator).ravel())
+        return pd.Series(sums)
+
+    entropy = F.shiftrightunsigned(random_key("bootstrap", *keys, seed=seed), 1).alias("entropy")
+    sizes = F.array("positives", "negatives").alias("sizes")
+    allotted = (
+        blocks.where("not is_only_block")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("block", sizes))).alias("blocks"))
+        .select(*keys, "blocks.block", allot(F.flatten("blocks.sizes"), entropy).alias("draws"))
+        .select(*keys, F.inline_outer(F.arrays_zip("block", "draws")))
+    )
+    # Blocks are small in bytes and large in work, so their partitions must not be merged by size.
+    tasks = blocks.join(allotted, [*keys, "block"], "left").repartition(
+        shuffle_partitions(blocks.sparkSession), *keys, "block"
+    )
+    first = F.col("resample") * len(_PARTIAL_SUMS)
+    return (
+        tasks.select(*keys, spread(F.struct("block", "steps", "draws", sizes, entropy)).alias("sums"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))))
+        .select(*keys, "resample", *(F.get("sums", first + i).alias(name) for i, name in enumerate(_PARTIAL_SUMS)))
+    )
+
+
+def _allot(sizes: np.ndarray, resamples: int, entropy: list[int]) -> np.ndarray:
+    """Share each resample's draws among a group's blocks, given their positives and negatives.
+
+    A block's row holds four numbers per resample: positives and negatives drawn in it, then before it.
+    """
+    drawn = np.random.default_rng(entropy).multinomial(sizes.sum(), sizes.ravel() / sizes.sum(), resamples)
+    within = drawn.reshape(resamples, -1, 2).swapaxes(0, 1)
+    return np.concatenate([within, within.cumsum(axis=0) - within], axis=2).reshape(len(sizes), -1)
 
 
 def _resample_block(steps: np.ndarray, draws: np.ndarray, generator: np.random.Generator) -> np.ndarray:

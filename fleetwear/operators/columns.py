@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwear.functions.values import finite_or_null, is_finite
+from fleetwear.session import checkpoint
 from fleetwear.sources.tables import local_table
 
 
@@ -33,11 +34,12 @@ def aggregate_columns(
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            *(figure.alias(label) for label, figure in figures(name, finite_or_null(name)).items()),
+            *(figure.alias(label) for label, figure in figures(name, F.col(name)).items()),
         )
         for name in columns
     ]
-    return rows.groupBy(*keys).agg(F.array(*per_column).alias("figures")).select(*keys, F.inline("figures"))
+    finite = rows.withColumns({name: finite_or_null(name) for name in columns})
+    return finite.groupBy(*keys).agg(F.array(*per_column).alias("figures")).select(*keys, F.inline("figures"))
 
 
 def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +48,11 @@ def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequenc
     return names.join(F.broadcast(figures), "column_name", "left").fillna(0, list(counts))
 
 
-def with_column_totals(rows: DataFrame, **totals: Column) -> DataFrame:
-    """Add aggregates over each row's ``column_name``. What is broadcast has one row per column."""
-    per_column = rows.groupBy("column_name").agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(F.broadcast(per_column), "column_name")
+def with_column_totals(counts: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's ``column_name``. What is broadcast has one row per column.
+
+    The counts are needed twice. They are checkpointed so that the table behind them is scanned once.
+    """
+    counts = checkpoint(counts)
+    per_column = counts.groupBy("column_name").agg(*(total.alias(name) for name, total in totals.items()))
+    return counts.join(F.broadcast(per_column), "column_name")

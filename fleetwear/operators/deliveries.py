@@ -1,9 +1,10 @@
 """Delivered CSV files, held as one row per line so that no file has to pass through one task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwear.functions.values import DECIMAL_PATTERN, all_of, is_finite
+from fleetwear.functions.values import DECIMAL_PATTERN, all_of, computed_once, is_finite
+from fleetwear.operators.joins import join_per_key
 from fleetwear.operators.ordered import running_count, scan_groups
 from fleetwear.operators.profiling import label_figures
 from fleetwear.schema import CURRENT_COHORT, NUMERIC_FEATURES, REFERENCE_COHORT
@@ -16,6 +17,11 @@ _VALUE_PATTERNS = {"double": DECIMAL_PATTERN, "int": r"[+-]?+\d{1,9}+"}
 _PADDING = ' \t\n\x0b\f\r"'
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace each line's ``position`` in its file by its ``line_no``, from 1."""
+    return scan_groups(lines, _FILE, ["position"], {"line_no": running_count()}).drop("position")
+
+
 def is_data_line() -> Column:
     """Whether a line comes after the header and holds more than white space."""
     return (F.col("line_no") > 1) & F.col("line_text").rlike(r"\S")
@@ -27,17 +33,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A data line is 'ok' if it has exactly seven fields, each empty or a finite number of its type,
     perhaps padded or in quotes; otherwise it is 'malformed'. Headers and blank lines are 'skipped'.
     """
-    values = [_VALUE_PATTERNS[field.type] for field in LAYOUT]
-    line_pattern = ",".join(rf'\s*+(?:{value}|"(?:{value})?+")?+\s*+' for value in values)
+    numbers = [_VALUE_PATTERNS[field.type] for field in LAYOUT]
+    line_pattern = ",".join(rf'\s*+(?:{number}|"(?:{number})?+")?+\s*+' for number in numbers)
     text, record = F.col("line_text"), F.col("record")
     bare = F.when(text.rlike(rf"\A{line_pattern}\z"), F.translate(text, _PADDING, ""))
     is_sound = record.isNotNull() & all_of(record[name].isNull() | is_finite(record[name]) for name in NUMERIC_FEATURES)
+    values = [F.when(F.col("status") == "ok", record[name]).alias(name) for name in FILE_COLUMNS]
     return (
         lines.withColumn("record", F.from_csv(bare, ", ".join(f"{field.name} {field.type}" for field in LAYOUT)))
         .withColumn("status", F.when(~is_data_line(), "skipped").when(is_sound, "ok").otherwise("malformed"))
-        .select(
-            *lines.columns, "status", *(F.when(F.col("status") == "ok", record[name]).alias(name) for name in FILE_COLUMNS)
-        )
+        .select(*lines.columns, computed_once("status", *values))
     )
 
 
@@ -53,7 +58,7 @@ def file_summaries(lines: DataFrame) -> DataFrame:
         )
     )
     # A window sees one row per kind of file here, however long the files are.
-    original_rows = F.expr(f"max(if(file_kind = '{ORIGINAL}', num_rows, null)) over (partition by delivery_id)")
+    original_rows = F.max(F.when(kind == ORIGINAL, F.col("num_rows"))).over(Window.partitionBy("delivery_id"))
     return files.withColumn("synthetic_rows", F.when(kind == AUGMENTED, F.col("num_rows") - original_rows))
 
 
@@ -74,7 +79,13 @@ def cohorts_by_position(lines: DataFrame) -> DataFrame:
     )
     cohort = F.when(kind == ORIGINAL, REFERENCE_COHORT).otherwise(CURRENT_COHORT)
     return (
-        records.join(deliveries, "delivery_id")
+        join_per_key(records, deliveries, ["delivery_id"])
         .where((kind == ORIGINAL) | (F.col("record_no") > F.col("original_records")))
         .select("delivery_id", "record_no", cohort.alias("cohort"), "line_no", "line_text")
     )
+
+
+def cohort_records(lines: DataFrame) -> DataFrame:
+    """The typed records of :func:`cohorts_by_position`. A malformed line keeps its number but gives no row."""
+    parsed = parse_lines(cohorts_by_position(lines))
+    return parsed.where("status = 'ok'").select("delivery_id", "record_no", "cohort", *FILE_COLUMNS)

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetwear.functions.values import as_column
+from fleetwear.functions.values import as_column, computed_once
 from fleetwear.schema import SEED
-from fleetwear.session import checkpoint, is_small, setting
+from fleetwear.session import checkpoint, is_small, setting, shuffle_partitions
 
 MAX_SLICES = 2**16
 
@@ -56,6 +56,11 @@ def group_sum(value: Column | str) -> Scan:
     return Scan(as_column(value), F.sum, F.coalesce, whole_group=True)
 
 
+def group_max(value: Column | str) -> Scan:
+    """The greatest value of the row's whole group."""
+    return Scan(as_column(value), F.max, F.coalesce, whole_group=True)
+
+
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -106,11 +111,11 @@ def count_up_to(rows: DataFrame, sorted_array: str, value: str, name: str, longe
     It is a binary search with one projection per bit of ``longest``, the greatest length of an
     array. Unlike a lambda over the array, that stays in generated code.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    searched = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(longest.bit_length())):
         probe = f"get({sorted_array}, {name} + {2**bit - 1})"
-        rows = rows.withColumn(name, F.expr(f"{name} + if({probe} <= {value}, {2**bit}, 0)"))
-    return rows
+        searched = searched.withColumn(name, F.expr(f"{name} + if({probe} <= {value}, {2**bit}, 0)"))
+    return searched.select(*rows.columns, computed_once(name))
 
 
 def _scan_partitions(rows: DataFrame, keys: Sequence[str], order: list[Column], scans: Mapping[str, Scan]) -> DataFrame:
@@ -128,8 +133,7 @@ def _cut_points(positions: DataFrame) -> tuple[DataFrame | None, int]:
     slice_rows = max(int(setting(spark, "sliceRows")), _SAMPLE_PER_SLICE)
     sample = checkpoint(positions.sample(_SAMPLE_PER_SLICE / slice_rows, SEED))
     sampled = sample.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(sampled // _SAMPLE_PER_SLICE, _SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(sampled // _SAMPLE_PER_SLICE, _SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     if slices < 2:
         return None, 0
     thinned = sample.sample(slices * _SAMPLE_PER_SLICE / sampled, SEED + 1)

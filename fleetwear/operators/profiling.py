@@ -15,7 +15,7 @@ from fleetwear.operators.columns import (
     for_every_column,
     with_column_totals,
 )
-from fleetwear.operators.ordered import group_sum
+from fleetwear.operators.ordered import group_max, group_sum
 from fleetwear.operators.quantiles import exact_quantile, rank_values
 from fleetwear.schema import (
     CATEGORICAL_COLUMNS,
@@ -57,9 +57,13 @@ def cohort_rollup(computers: DataFrame) -> DataFrame:
     # A rollup triples its input, so it is given the fleets' counts instead of the records.
     per_fleet = computers.groupBy("cohort", "fleet_id").agg(*(count.alias(name) for name, count in counts.items()))
     level = F.when(F.grouping("cohort") == 1, "all").when(F.grouping("fleet_id") == 1, "cohort").otherwise("fleet")
+    # A rollup of no rows has no overall row, so one row of zeros goes in with the fleets.
+    zeros = computers.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in counts))
     return (
-        per_fleet.rollup("cohort", "fleet_id")
+        per_fleet.unionByName(zeros, allowMissingColumns=True)
+        .rollup("cohort", "fleet_id")
         .agg(level.alias("level"), *(F.sum(name).alias(name) for name in counts))
+        .where("num_rows > 0 or level = 'all'")
         .select("level", "cohort", "fleet_id", *counts)
         .withColumn("positive_rate", F.try_divide("num_positives", "num_labelled"))
     )
@@ -78,10 +82,11 @@ def column_summary(
         .groupBy("column_name", finite_or_null(value).alias("value"))
         .agg(F.count("*").alias("n"))
     )
-    ranked = rank_values(counts, ["column_name"], value_sum=group_sum(value * n))
+    ranked = rank_values(
+        counts, ["column_name"], value_sum=group_sum(value * n), most=group_max(F.when(value.isNotNull(), n))
+    )
     mean = F.try_divide("value_sum", "n_present")
     present = F.max("n_present")
-    most_frequent = F.min(F.when(value.isNotNull(), F.struct((-n).alias("rarity"), value, n)))
     numeric_only = {
         "mean": F.max(mean),
         "std": F.when(present > 1, F.sqrt(F.sum(n * F.pow(value - mean, 2)) / (present - 1))),
@@ -95,8 +100,8 @@ def column_summary(
         F.count(value).alias("distinct_count"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
-        most_frequent["value"].alias("top_value"),
-        most_frequent["n"].alias("top_count"),
+        F.min(F.when(n == F.col("most"), value)).alias("top_value"),
+        F.max("most").alias("top_count"),
         *(F.when(is_numeric, figure).alias(name) for name, figure in numeric_only.items()),
     )
     complete = for_every_column(summary, columns, ["present_count", "missing_count", "distinct_count", "top_count"])

@@ -64,21 +64,25 @@ def gridded_ks(
         "column_name string, grid array<double>",
     )
 
-    def slot_counts(records: DataFrame, keys: list[str]) -> DataFrame:
-        """Per group and column, an array with the count of values in each slot."""
+    def slot_shares(records: DataFrame, keys: list[str]) -> DataFrame:
+        """Per group and column, an array with the share of values in each slot."""
         values = finite_values(records, columns, keys).join(F.broadcast(grids), "column_name")
         placed = count_up_to(values, "grid", "value", "passed", len(levels))
         on_point = F.get("grid", F.col("passed") - 1).eqNullSafe(F.col("value"))
-        counted = placed.groupBy(*keys, "column_name", (2 * F.col("passed") - on_point.cast("int")).alias("slot"))
-        slots = F.sequence(F.lit(0), F.lit(2 * len(levels)))
+        slot = 2 * F.col("passed") - on_point.cast("int")
+        shares = F.transform(
+            F.sequence(F.lit(0), F.lit(2 * len(levels))),
+            lambda number: F.nvl(F.try_element_at("seen", number), F.lit(0)) / F.col("n"),
+        )
         return (
-            counted.count()
+            placed.groupBy(*keys, "column_name", slot.alias("slot"))
+            .count()
             .groupBy(*keys, "column_name")
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("seen"), F.sum("count").alias("n"))
-            .withColumn("shares", F.transform(slots, lambda s: F.nvl(F.try_element_at("seen", s), F.lit(0)) / F.col("n")))
+            .withColumn("shares", shares)
         )
 
-    training = slot_counts(baseline, []).selectExpr("column_name", "n as n_training", "shares as training_shares")
+    training = slot_shares(baseline, []).selectExpr("column_name", "n as n_training", "shares as training_shares")
     largest_gap = F.aggregate(
         F.zip_with("shares", "training_shares", lambda served, trained: served - trained),
         F.struct(F.lit(0.0).alias("gap"), F.lit(0.0).alias("largest")),
@@ -89,7 +93,7 @@ def gridded_ks(
         lambda so_far: F.least(so_far["largest"], F.lit(1.0)),
     )
     return (
-        slot_counts(traffic, [by])
+        slot_shares(traffic, [by])
         .join(F.broadcast(training), "column_name")
         .select(by, "column_name", "n_training", F.col("n").alias("n_serving"), largest_gap.alias("statistic"))
     )

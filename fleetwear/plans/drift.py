@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.functions.times import week_start
-from fleetwear.operators import drift, synthesis, traffic
+from fleetwear.operators import deliveries, drift, synthesis, traffic
 from fleetwear.schema import NUMERIC_FEATURES, REFERENCE_COHORT
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace
 
 
-def write_drift_report(computers: DataFrame, workspace: Workspace) -> DataFrame:
+def write_drift_report(computers: DataFrame, workspace: Workspace, method: str = "distance") -> DataFrame:
     """Publish the drift between the two cohorts and return it."""
-    report = workspace.publish(drift.distance_report(drift.cohort_samples(computers)), "reports/data_drift")
+    report = workspace.publish(drift.drift_report(drift.cohort_samples(computers), method), "reports/data_drift")
     workspace.record("data_drift_report", location=workspace.path("reports/data_drift"))
     return report
 
 
-def data_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def data_drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, method: str = "distance"
+) -> DataFrame:
     """Report which columns drifted between the cohorts, and whether the data set as a whole did."""
-    return write_drift_report(read_table(spark, data_dir, "computers"), Workspace.open(spark, output_dir))
+    return write_drift_report(read_table(spark, data_dir, "computers"), Workspace.open(spark, output_dir), method)
 
 
 def drift_significance_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,12 @@ def injected_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthesis.monitor_self_check(computers.where(F.col("cohort") == REFERENCE_COHORT))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test in each delivery whether the records appended to its original file differ from the original."""
+    records = deliveries.cohort_records(read_table(spark, data_dir, "usage_file_lines"))
+    return drift.ks_test_by(drift.cohort_samples(records), ["delivery_id"])
+
+
 def fleet_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fleets whose scored records no longer look like their labelled data."""
     columns = ["fleet_id", *NUMERIC_FEATURES]

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwear.functions.times import utc_now
 from fleetwear.operators import deliveries
 from fleetwear.operators.profiling import label_figures
 from fleetwear.operators.synthesis import synthetic_cohort
 from fleetwear.schema import REFERENCE_COHORT
 from fleetwear.sources.stored import ReloadTable
-from fleetwear.sources.tables import read_table
-from fleetwear.sources.usage_csv import FILE_COLUMNS, read_usage_csv, write_usage_csv
+from fleetwear.sources.tables import create_table, read_table
+from fleetwear.sources.usage_csv import FILE_COLUMNS, read_lines, read_usage_csv, write_usage_csv
 from fleetwear.sources.workspace import Workspace, observed
 
 SYNTHETIC_PER_ORIGINAL = 2
@@ -55,6 +56,21 @@ def ingest_usage_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return parsed.where("status != 'skipped'").drop("line_text")
 
 
+def import_csv_delivery(spark: SparkSession, original: str, augmented: str, data_dir: str) -> None:
+    """Start a folder of input tables from an original CSV file and the same file with rows appended.
+
+    It writes ``usage_file_lines`` and ``computers``, which is all that training needs, and fails
+    rather than replace a table that is there. Records are numbered by position and form one fleet.
+    """
+    files = {deliveries.ORIGINAL: original, deliveries.AUGMENTED: augmented}
+    first, second = (read_lines(spark, path).withColumn("file_kind", F.lit(kind)) for kind, path in files.items())
+    lines = deliveries.number_lines(first.unionByName(second).withColumn("delivery_id", F.lit(1)))
+    create_table(lines, data_dir, "usage_file_lines")
+    records = deliveries.cohort_records(read_table(spark, data_dir, "usage_file_lines"))
+    computers = records.withColumnsRenamed({"record_no": "computer_id", "delivery_id": "fleet_id"})
+    create_table(computers.withColumn("recorded_at", utc_now()), data_dir, "computers")
+
+
 def usage_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each delivered file's lines, loaded rows and positives, and the rows added to its original."""
     return deliveries.file_summaries(read_table(spark, data_dir, "usage_file_lines"))

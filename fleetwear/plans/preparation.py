@@ -14,7 +14,7 @@ from fleetwear.schema import FEATURES, TARGET
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace, observed
 
-FOLDS_TABLE = "tables/folds"
+_FOLDS_TABLE = "tables/folds"
 
 
 def write_training_data(computers: DataFrame, workspace: Workspace) -> DataFrame:
@@ -27,17 +27,36 @@ def write_training_data(computers: DataFrame, workspace: Workspace) -> DataFrame
         folds.together().select("fold", "computer_id", "base_id", "neighbour_id", *FEATURES, TARGET),
         **splitting.fold_sizes(),
     )
-    stored = workspace.publish(prepared, FOLDS_TABLE, ["fold"])
+    stored = workspace.publish(prepared, _FOLDS_TABLE, ["fold"])
     save_preprocessing(workspace, folds.scaler)
     workspace.record("prepare_training_data", **set_aside.get, **sizes.get)
     return stored
 
 
+def read_training_data(workspace: Workspace) -> DataFrame:
+    """The folds that :func:`write_training_data` published."""
+    workspace.require(f"{_FOLDS_TABLE}/_SUCCESS")
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    schema = f"computer_id bigint, base_id bigint, neighbour_id bigint, {features}, {TARGET} int, fold string"
+    return workspace.spark.read.schema(schema).parquet(workspace.path(_FOLDS_TABLE))
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split, standardise and balance the labelled data, in that order, so the test fold leaks nowhere."""
     return write_training_data(read_table(spark, data_dir, "computers"), Workspace.open(spark, output_dir))
 
 
+def fold_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Count the prepared folds' rows and prove that no test computer has a part in training.
+
+    It audits the workspace's folds, and prepares them first if there are none.
+    """
+    workspace = Workspace.open(spark, output_dir)
+    if not workspace.exists(f"{_FOLDS_TABLE}/_SUCCESS"):
+        write_training_data(read_table(spark, data_dir, "computers"), workspace)
+    return splitting.audit_folds(read_training_data(workspace))
+
+
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble each complete computer's input vector and target, in the saved feature order."""
     workspace = Workspace.open(spark, output_dir)

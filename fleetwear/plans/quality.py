@@ -79,7 +79,8 @@ def replacement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each computer's usage and brand codes as display labels."""
-    decoded = categories.decode(read_table(spark, data_dir, "computers"), read_table(spark, data_dir, "category_labels"))
+    labels = read_table(spark, data_dir, "category_labels")
+    decoded = categories.decode(read_table(spark, data_dir, "computers"), labels)
     return decoded.select("computer_id", USAGE, f"{USAGE}_label", BRAND, f"{BRAND}_label", "has_unknown_code")
 
 
@@ -87,7 +88,8 @@ def training_range_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     """Check labelled records against both sets of ranges and store them as clean or quarantined."""
     checked = (
         read_table(spark, data_dir, "computers")
-        .withColumns({"strict_failures": failed_ranges(TRAINING_RANGES), "serving_failures": failed_ranges(SERVING_RANGES)})
+        .withColumn("strict_failures", failed_ranges(TRAINING_RANGES))
+        .withColumn("serving_failures", failed_ranges(SERVING_RANGES))
         .withColumn("destination", F.when(F.col("strict_failures") == "", "clean").otherwise("quarantine"))
     )
     stored = Workspace.open(spark, output_dir).publish(checked, "tables/checked_computers", ["destination"])

@@ -43,6 +43,11 @@ def setting(spark: SparkSession, name: str) -> str:
     return spark.conf.get(f"spark.fleetwear.{name}", _DEFAULTS[name])
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, with checkpointing switched on.
 

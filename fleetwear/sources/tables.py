@@ -54,6 +54,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table with its declared columns and types."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that arrive, in micro-batches of bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", setting(spark, "maxBytesPerTrigger"))

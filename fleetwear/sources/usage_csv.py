@@ -44,3 +44,12 @@ def read_usage_csv(spark: SparkSession, path: str, folder_by: Sequence[str] = ()
     schema = [f"`{field.heading}` {field.type}" for field in LAYOUT] + [f"{name} string" for name in folder_by]
     records = spark.read.csv(path, ", ".join(schema), header=True, enforceSchema=False, mode="FAILFAST")
     return records.select(*folder_by, *(F.col(f"`{field.heading}`").alias(field.name) for field in LAYOUT))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` of a file, or of a folder of parts, with a ``position`` that sorts in file order.
+
+    A large file is read in many blocks at once. Within a block, lines come in order.
+    """
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"), position.alias("position"))

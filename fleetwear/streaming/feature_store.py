@@ -31,7 +31,7 @@ def stream_feature_store(spark: SparkSession, data_dir: str, output_dir: str | N
         store.write(newest.select("computer_id", "newest.*"), commit)
 
     served = stream_table(spark, data_dir, "served_predictions").withColumnRenamed("requested_at", "as_of")
-    run_stream(_complete(served), workspace, "latest_features", upsert)
+    run_stream(_complete(served), workspace, "latest_features", upsert, has_state=False)
     return store.read()
 
 

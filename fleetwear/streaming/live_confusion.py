@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from fleetwear.functions.times import week_start
 from fleetwear.functions.values import f1_score, has_label, has_probability
 from fleetwear.operators.feedback import MATCH_WINDOW, new_pair_counts
+from fleetwear.operators.joins import join_per_key
 from fleetwear.schema import TARGET
 from fleetwear.sources.stored import AppendTable, UpsertTable
 from fleetwear.sources.tables import stream_table
 from fleetwear.sources.workspace import Workspace
-from fleetwear.streaming.runner import no_rows_like, run_stream
+from fleetwear.streaming.runner import no_rows_like, run_stream, without_repeats
 
 _CELLS = ("tp", "fp", "fn", "tn")
 
@@ -29,7 +30,8 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
     def update(batch: DataFrame, commit: int) -> None:
         events = batch.withColumn("is_new", F.lit(True))
         if log.commits(before=commit):
-            events = events.unionByName(_within_reach(log.read(before=commit), batch).withColumn("is_new", F.lit(False)))
+            earlier = _within_reach(log.read(before=commit), batch)
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
         counts = _completed_pairs(events)
         if daily.commits(before=commit):
             counts = counts.unionByName(daily.read(before=commit).drop("f1"))
@@ -56,7 +58,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("true as is_report", "report_id as id", "computer_id", "observed_at as time", TARGET)
     )
     merged = predictions.unionByName(reports, allowMissingColumns=True)
-    return merged.dropDuplicates(["is_report", "id"]).withColumn("week", week_start("time"))
+    return without_repeats(merged, ["is_report", "id"]).withColumn("week", week_start("time"))
 
 
 def _within_reach(log: DataFrame, batch: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def _within_reach(log: DataFrame, batch: DataFrame) -> DataFrame:
     weeks = batch.select(F.explode(F.array(*map(week_start, (time - reach, time, time + reach))))).distinct()
     in_reach = log.where(F.col("week").isin([week for (week,) in weeks.collect()]))
     partners = batch.select("computer_id", (~F.col("is_report")).alias("is_report")).distinct()
-    return in_reach.join(partners, ["computer_id", "is_report"], "left_semi")
+    return join_per_key(in_reach, partners, ["computer_id", "is_report"], "left_semi")
 
 
 def _completed_pairs(events: DataFrame) -> DataFrame:

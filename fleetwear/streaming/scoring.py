@@ -8,7 +8,7 @@ from fleetwear.operators import requests
 from fleetwear.sources.stored import AppendTable
 from fleetwear.sources.tables import read_table, stream_table
 from fleetwear.sources.workspace import Workspace
-from fleetwear.streaming.runner import keep_up_to_date, no_rows_like, run_stream
+from fleetwear.streaming.runner import keep_up_to_date, no_rows_like, run_stream, without_repeats
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
         responses.write(champion.answer(admitted), commit)
 
     arriving = stream_table(spark, data_dir, "score_requests").select("request_id", "endpoint", "request_body")
-    admissions = requests.admit(arriving.dropDuplicates(["request_id"]))
+    admissions = requests.admit(without_repeats(arriving, ["request_id"]))
     run_stream(admissions, workspace, "streamed_responses", answer)
     return responses.read() if responses.commits() else champion.answer(no_rows_like(admissions))
 
@@ -32,11 +32,10 @@ def stream_request_rejections(spark: SparkSession, data_dir: str, output_dir: st
     """Keep hourly counts of accepted and rejected scoring requests up to date."""
     calls = stream_table(spark, data_dir, "score_requests").where(requests.is_scoring_call())
     is_accepted = F.col("outcome") == requests.ACCEPTED
+    # Requests are judged before repeats are dropped, so that their bodies are never shuffled.
+    judged = requests.admit(calls).select("request_id", "received_at", "endpoint", "outcome", "n_records")
     hourly = (
-        # Requests are judged before repeats are dropped, so that their bodies are never shuffled.
-        requests.admit(calls)
-        .select("request_id", "received_at", "endpoint", "outcome", "n_records")
-        .dropDuplicates(["request_id"])
+        without_repeats(judged, ["request_id"])
         .groupBy(F.window("received_at", "1 hour"), "endpoint")
         .agg(
             F.count_if(is_accepted).alias("accepted"),

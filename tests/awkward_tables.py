@@ -6,6 +6,7 @@ Everything here, the broken lines and request bodies too, is made up for the tes
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from math import inf, nan
 from pathlib import Path
 
@@ -108,7 +109,12 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         for number in range(150)
     ]
     scores = [
-        {"run_id": run, "computer_id": number, "needs_replacement": draw.choice(labels), "probability": draw.choice(values)}
+        {
+            "run_id": run,
+            "computer_id": number,
+            "needs_replacement": draw.choice(labels),
+            "probability": draw.choice(values),
+        }
         for run, size, labels, values in [
             ("mixed", 160, _LABELS, _SCORES + [draw.random() for _ in range(80)]),
             ("constant", 20, [0, 1], [0.5]),
@@ -185,10 +191,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     bodies = [json.dumps(body) for body in (*records, records, records[:3], [])]
     bodies += [None, "", bodies[0][:-1], bodies[0] + "x", f" \n{bodies[0]}\t", bodies[0].replace('"', "'")]
     requests = [
-        {"request_id": number, "received_at": moment(), "logged_at": moment(), "endpoint": endpoint, "request_body": body}
-        for number, (endpoint, body) in enumerate(
-            (endpoint, body) for endpoint in ("/predict", "/predict/batch", "/Predict") for body in bodies
-        )
+        {"request_id": number, "received_at": moment(), "logged_at": moment(), "endpoint": path, "request_body": body}
+        for number, (path, body) in enumerate(product(("/predict", "/predict/batch", "/Predict"), bodies))
     ]
     files = {
         (1, "original"): _LINES,
@@ -203,7 +207,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
     lines = [
         {"delivery_id": delivery, "file_kind": kind, "line_no": number, "line_text": text}
         for (delivery, kind), texts in files.items()
-        for number, text in enumerate(["﻿" + HEADER, *texts], start=1)
+        for number, text in enumerate(["\N{BYTE ORDER MARK}" + HEADER, *texts], start=1)
     ]
     labels = [("Games (2)", "primary_usage", 2), ("Office (1)", "primary_usage", 1), ("Mondaré (3)", "brand", 3)]
     entries = [
@@ -211,7 +215,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             "entry_id": number,
             "submitted_at": moment(),
             "primary_usage_label": draw.choice(["Games (2)", "Office (1)", "Games (2)", "games (2)", "Mondaré (3)"]),
-            "brand_label": draw.choice(["Mondaré (3)", "Mondaré (3)", "Mondaré (3)", "Mondaré (3)", "", None]),
+            "brand_label": draw.choice(["Mondaré (3)"] * 3 + ["Mondare\N{COMBINING ACUTE ACCENT} (3)", "", None]),
             **features(),
         }
         for number in range(80)

@@ -39,9 +39,8 @@ def test_reports_have_their_parts_and_replace_earlier_ones(spark, workspace, dat
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, workspace, data_dir):
     quality.training_range_quarantine(spark, data_dir, workspace.root)
-    clean, held = (
-        spark.read.parquet(workspace.path(f"tables/checked_computers/destination={name}")) for name in ("clean", "quarantine")
-    )
+    folder = workspace.path("tables/checked_computers")
+    clean, held = (spark.read.parquet(f"{folder}/destination={name}") for name in ("clean", "quarantine"))
     computers = read_table(spark, data_dir, "computers")
     assert_same_rows(clean.union(held).select(*computers.columns), computers)
     assert held.where("strict_failures = ''").isEmpty() and clean.where("strict_failures != ''").isEmpty()

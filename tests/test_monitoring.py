@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetwear.plans import drift, quality
+from fleetwear.definitions import sql_definition
+from fleetwear.plans import drift, ingestion, quality
 from fleetwear.schema import COST, HOURS, NUMERIC_FEATURES, TARGET
 from tests.support import data_folder, run_sql
 
@@ -20,6 +21,12 @@ def finite(values: pd.Series) -> np.ndarray:
     return np.sort(values[np.isfinite(values)])
 
 
+def largest_gap(one: np.ndarray, other: np.ndarray) -> float:
+    points = np.union1d(one, other)
+    shares = [np.searchsorted(values, points, "right") / len(values) for values in (one, other)]
+    return np.abs(np.subtract(*shares)).max()
+
+
 def served(data_dir: str) -> pd.DataFrame:
     statement = "SELECT DISTINCT *, date_trunc('week', requested_at)::DATE AS week_start FROM served_predictions"
     return run_sql(data_dir, statement).to_pandas()
@@ -31,9 +38,7 @@ def test_weekly_ks_is_within_its_error_bound(spark, data_dir):
     for week, rows in served(data_dir).groupby("week_start"):
         for name in NUMERIC_FEATURES:
             trained, sent = finite(computers[name]), finite(rows[name])
-            points = np.union1d(trained, sent)
-            shares = [np.searchsorted(values, points, "right") / len(values) for values in (trained, sent)]
-            expected[week, name] = pytest.approx((len(trained), len(sent), np.abs(np.subtract(*shares)).max()), abs=0.006)
+            expected[week, name] = pytest.approx((len(trained), len(sent), largest_gap(trained, sent)), abs=0.006)
     assert {row[:2]: row[2:] for row in drift.weekly_ks_drift_approx(spark, data_dir).collect()} == expected
 
 
@@ -64,7 +69,8 @@ def test_the_monitor_flags_exactly_the_injected_shifts(spark):
 def test_significance_report_gathers_the_single_tests(spark):
     data_dir = data_folder("sf0.001")
     report = {row.column_name: row for row in drift.drift_significance_report(spark, data_dir).collect()}
-    expected = {row.column_name: row for job in (drift.ks_drift, drift.chi2_drift) for row in job(spark, data_dir).collect()}
+    single_tests = drift.ks_drift(spark, data_dir).collect() + drift.chi2_drift(spark, data_dir).collect()
+    expected = {row.column_name: row for row in single_tests}
     labels = run_sql(data_dir, f"FROM computers WHERE {TARGET} IN (0, 1)").to_pandas()
     cohorts = labels.groupby("cohort")[TARGET]
     z = np.ptp(cohorts.mean()) / math.sqrt(labels[TARGET].var(ddof=0) * (1 / cohorts.size()).sum())
@@ -73,3 +79,27 @@ def test_significance_report_gathers_the_single_tests(spark):
     for name, row in report.items():
         assert row.score == pytest.approx(math.erfc(z / math.sqrt(2)) if name == TARGET else expected[name].p_value)
         assert row.drift_share == pytest.approx(np.mean([other.score < 0.05 for other in report.values()]))
+
+
+@pytest.mark.parametrize(("scale", "method"), [("sf0.001", "kolmogorov_smirnov"), ("sf0.01", "wasserstein")])
+def test_the_report_can_choose_its_method_by_the_size_of_the_reference(spark, scale, method):
+    report = drift.data_drift_report(spark, data_folder(scale), method="auto")
+    assert {row.method for row in report.collect() if row.column_name in NUMERIC_FEATURES} == {method}
+
+
+def test_delivery_drift_compares_appended_records_with_their_original(spark, data_dir):
+    records = run_sql(
+        data_dir,
+        f"""FROM ({sql_definition(ingestion.appended_cohort_slice)})
+            JOIN ({sql_definition(ingestion.ingest_usage_files)}) USING (delivery_id, line_no)
+            WHERE (cohort = 'reference' AND file_kind = 'original') OR (cohort = 'current' AND file_kind = 'augmented')
+        """,
+    ).to_pandas()
+    expected = {}
+    for delivery, rows in records.groupby("delivery_id"):
+        for name in NUMERIC_FEATURES:
+            old, new = (finite(rows[rows.cohort == cohort][name]) for cohort in ("reference", "current"))
+            if len(old) and len(new):
+                figures = (len(old), len(new), new.mean() - old.mean(), largest_gap(old, new))
+                expected[delivery, name] = pytest.approx(figures)
+    assert expected and {row[:2]: row[2:6] for row in drift.delivery_drift(spark, data_dir).collect()} == expected

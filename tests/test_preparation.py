@@ -1,8 +1,5 @@
 """Folds and scaling."""
 
-import json
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -73,7 +70,8 @@ def test_training_data_is_balanced_and_nothing_leaks_from_the_test_fold(spark, w
     features, train = list(FEATURES), computers[real.fold == "train"]
 
     assert len(real) + len(made) == len(prepared) and (real[TARGET] == computers[TARGET]).all()
-    np.testing.assert_allclose(real[features], (computers[features] - train[features].mean()) / train[features].std(ddof=0))
+    means, deviations = train[features].mean(), train[features].std(ddof=0)
+    np.testing.assert_allclose(real[features], (computers[features] - means) / deviations)
     assert prepared[prepared.fold == "train"][TARGET].mean() == 0.5
     assert set(made.fold) == {"train"} and {*made.base_id, *made.neighbour_id} <= set(train[train[TARGET] == 1].index)
     base, other = (real.loc[ids, features].to_numpy() for ids in (made.base_id, made.neighbour_id))
@@ -82,8 +80,28 @@ def test_training_data_is_balanced_and_nothing_leaks_from_the_test_fold(spark, w
 
     record = workspace.read_json("records/prepare_training_data.json")
     set_aside = spark.read.parquet(workspace.path("quarantine/untrainable_computers")).count()
-    assert record["set_aside_rows"] == set_aside == run_sql(data_folder("sf0.01"), "FROM computers").num_rows - len(real)
+    assert record["set_aside_rows"] == set_aside == len(run_sql(data_folder("sf0.01"), "FROM computers")) - len(real)
     assert record["test_positives"] == round(computers[TARGET].sum() / 5)
     layout = workspace.read_json("models/features.json")
     assert (layout["features"], layout["target"]) == (features, TARGET)
-    assert json.loads(Path(workspace.path(layout["scaler"])).read_text())["means"] == pytest.approx(dict(train[features].mean()))
+    assert workspace.read_json(layout["scaler"])["means"] == pytest.approx(dict(means))
+
+    audit = preparation.fold_audit(spark, data_folder("sf0.01"), workspace.root).toPandas()
+    assert audit.is_sound.all() and (audit.real_rows.sum(), audit.synthetic_rows.sum()) == (len(real), len(made))
+
+
+def test_the_audit_finds_test_computers_behind_synthetic_rows_and_synthetic_test_rows(spark):
+    rows = [
+        ("train", 1, None, None, 1),
+        ("test", 2, None, None, 1),
+        ("train", None, 1, 2, 1),
+        ("train", 3, None, None, 0),
+        ("test", None, 4, 5, 0),
+    ]
+    schema = f"fold string, computer_id bigint, base_id bigint, neighbour_id bigint, {TARGET} int"
+    assert sorted(splitting.audit_folds(local_table(spark, rows, schema)).collect()) == [
+        ("test", 0, 0, 1, 0, False),
+        ("test", 1, 1, 0, 1, False),
+        ("train", 0, 1, 0, 0, True),
+        ("train", 1, 1, 1, 1, False),
+    ]

@@ -33,9 +33,10 @@ def test_the_last_field_of_a_name_counts_if_it_is_a_finite_number(spark, field,
     assert (record.cost, record.failed_fields) == (cost, "" if cost else "cost")
 
 
-def test_bodies_are_parsed_once_however_the_result_is_filtered(spark):
+def test_no_way_of_parsing_is_repeated_when_the_result_is_filtered(spark):
     logged = spark.read.parquet(f"{data_folder('sf0.001')}/score_requests.parquet")
-    assert physical_plan(requests.accepted_records(requests.admit(logged))).count("from_json") == 2
+    ways = ["the body against the schema", "the body as items", "an item as fields"]
+    assert physical_plan(requests.accepted_records(requests.admit(logged))).count("from_json") == len(ways)
 
 
 def test_batch_scoring_answers_exactly_the_records_of_accepted_requests(spark, champion_workspace):

@@ -46,8 +46,9 @@ def test_documents_are_replaced_whole_and_missing_ones_are_named(workspace):
 def test_a_failed_write_is_invisible_and_a_replayed_one_is_skipped(spark, workspace):
     table = AppendTable(workspace, "table")
     table.write(entries(spark, (1, 1, "first")), commit=1)
+    failing = entries(spark, (2, 1, "")).repartition(2).withColumn("text", F.raise_error("text").cast("string"))
     with pytest.raises(PySparkException):
-        table.write(entries(spark, (2, 1, "")).repartition(2).withColumn("text", F.raise_error("text").cast("string")), 2)
+        table.write(failing, commit=2)
     assert table.read().count() == 1
 
     table.write(entries(spark, (2, 1, "second")), commit=2)
