@@ -37,13 +37,15 @@ class Bins:
     edges: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, row_count: int, scaler: Scaler) -> Self:
-        """Place the edges for standardised rows.
+    def fit(cls, rows: DataFrame, scaler: Scaler) -> Self:
+        """Place the edges for the rows that the scaler was fitted on, given standardised.
 
         A numeric feature is cut at the quantiles of about 20,000 distinct rows. A coded one is cut
         halfway between its codes, so a synthetic row's fractional code joins the nearest real one.
         """
-        in_sample = uniform("bin edges", *FEATURES) * row_count < _EDGE_SAMPLE_ROWS
+        if not scaler.fitted_rows:
+            raise ValueError("There are no labelled rows with complete features to train on.")
+        in_sample = uniform("bin edges", *FEATURES) * scaler.fitted_rows < _EDGE_SAMPLE_ROWS
         levels = [step / MAX_BINS for step in range(1, MAX_BINS)]
         sample = rows.where(in_sample).select(*FEATURES).distinct()
         edges = sample.agg(*(F.percentile(name, levels).alias(name) for name in NUMERIC_FEATURES)).first().asDict()
@@ -79,28 +81,22 @@ class Cells:
     table: DataFrame
     bins: Bins
     class_rows: tuple[int, int]
-    most_cells: int
+    size: int
 
     @classmethod
-    def of(cls, train: DataFrame, scaler: Scaler) -> Self:
-        """Bin and count rows that the scaler has standardised. The order of the rows does not matter."""
-        class_rows = tuple(train.agg(*(F.count_if(F.col(TARGET) == label) for label in (0, 1))).first())
-        if not sum(class_rows):
-            raise ValueError("There are no labelled rows with complete features to train on.")
-        bins = Bins.fit(train, sum(class_rows), scaler)
+    def of(cls, train: DataFrame, bins: Bins) -> Self:
+        """Bin and count training rows, in a single pass over them."""
         key = [*bins.columns, TARGET]
-        most_cells = min(sum(class_rows), 2 * math.prod(len(edges) + 1 for edges in bins.edges.values()))
+        counted = checkpoint(bins.apply(train).groupBy(*key).agg(F.count("*").alias("weight")))
+        of_class = [F.sum(F.when(F.col(TARGET) == label, F.col("weight")).otherwise(0)) for label in (0, 1)]
+        size, *class_rows = counted.agg(F.count("*"), *of_class).first()
+
+        # MLlib draws its samples by position. A layout that follows from the content makes fits repeatable.
         cores = train.sparkSession.sparkContext.defaultParallelism
-        per_partition = min(max(most_cells / cores, _FEWEST_CELLS_PER_PARTITION), _MOST_CELLS_PER_PARTITION)
-        counted = (
-            bins.apply(train)
-            .groupBy(*key)
-            .agg(F.count("*").cast("double").alias("weight"))
-            .repartition(math.ceil(most_cells / per_partition), F.xxhash64(*key))
-            .sortWithinPartitions(*key)
-        )
+        per_partition = min(max(size / cores, _FEWEST_CELLS_PER_PARTITION), _MOST_CELLS_PER_PARTITION)
+        laid_out = counted.repartition(math.ceil(size / per_partition), F.xxhash64(*key)).sortWithinPartitions(*key)
         label = F.col(TARGET).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return cls(checkpoint(counted).select(bins.vector(), label, "weight"), bins, class_rows, most_cells)
+        return cls(checkpoint(laid_out).select(bins.vector(), label, "weight"), bins, tuple(class_rows), size)
 
     def balanced(self) -> Self:
         """With each class weighted by n / (2 * its rows), so that both count equally."""
@@ -114,7 +110,7 @@ class Cells:
         Every partition reports on every open node, so deep trees want few and large partitions.
         """
         per_partition = max(_COST_OF_A_TASK / trees, _COST_OF_A_NODE * 2**depth)
-        return self.table.coalesce(math.ceil(self.most_cells / per_partition))
+        return self.table.coalesce(math.ceil(self.size / per_partition))
 
     def weight_share(self, rows: float) -> float:
         """The share of all weight that lets a leaf of so many rows, and no smaller one, stand."""

@@ -43,12 +43,14 @@ class Scaler:
 
     means: dict[str, float | None]
     scales: dict[str, float | None]
+    fitted_rows: int
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Self:
         """Fit in one pass. Without rows, means and scales are unknown and every result is null."""
         fitted = scaler_table(rows, features=features).collect()
-        return cls({row.column_name: row.mean for row in fitted}, {row.column_name: row.scale for row in fitted})
+        means, scales = ({row.column_name: row[figure] for row in fitted} for figure in ("mean", "scale"))
+        return cls(means, scales, max(row.n for row in fitted))
 
     def scaled(self, name: str) -> Column:
         """One feature standardised; null where it is missing or not finite."""

@@ -11,6 +11,7 @@ from fleetwear.operators.oversampling import find_minority, synthetic_minority
 from fleetwear.operators.scaling import Scaler, is_trainable, scaler_table, trainable
 from fleetwear.operators.traffic import once_each
 from fleetwear.schema import FEATURES, TARGET
+from fleetwear.session import side_by_side
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace, observed
 
@@ -20,9 +21,11 @@ _FOLDS_TABLE = "tables/folds"
 def write_training_data(computers: DataFrame, workspace: Workspace) -> DataFrame:
     """Publish the balanced folds, their scaler and the rows left out, and return the folds."""
     unusable, set_aside = observed(computers.where(~is_trainable()), set_aside_rows=F.count("*"))
-    workspace.publish(unusable, "quarantine/untrainable_computers")
-
-    folds = Folds.split(computers).oversampled()
+    folds, _ = side_by_side(
+        workspace.spark,
+        lambda: Folds.split(computers).oversampled(),
+        lambda: workspace.publish(unusable, "quarantine/untrainable_computers"),
+    )
     prepared, sizes = observed(
         folds.together().select("fold", "computer_id", "base_id", "neighbour_id", *FEATURES, TARGET),
         **splitting.fold_sizes(),

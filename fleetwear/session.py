@@ -1,10 +1,11 @@
 """The Spark session, the library's settings and the cluster's shared folder."""
 
+import operator
 import tempfile
 import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [task.result() for task in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time and return their results in order."""
+    return concurrently(spark, operator.call, steps)
