@@ -15,7 +15,9 @@ from fleetwear.session import side_by_side
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace, observed
 
-_FOLDS_TABLE = "tables/folds"
+PREPARED_FOLDER = "prepared"
+
+_FOLDS_TABLE = f"{PREPARED_FOLDER}/folds"
 
 
 def write_training_data(computers: DataFrame, workspace: Workspace) -> DataFrame:
@@ -31,7 +33,7 @@ def write_training_data(computers: DataFrame, workspace: Workspace) -> DataFrame
         **splitting.fold_sizes(),
     )
     stored = workspace.publish(prepared, _FOLDS_TABLE, ["fold"])
-    save_preprocessing(workspace, folds.scaler)
+    save_preprocessing(workspace.child(PREPARED_FOLDER), folds.scaler)
     workspace.record("prepare_training_data", **set_aside.get, **sizes.get)
     return stored
 
@@ -106,9 +108,9 @@ def scaler_stats(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def scale_served_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise the serving records with a scaler fitted on the labelled data, saved and reloaded."""
-    workspace = Workspace.open(spark, output_dir).child("serving_scale")
-    save_preprocessing(workspace, Scaler.fit(trainable(read_table(spark, data_dir, "computers"))))
-    return load_scaler(workspace).apply(once_each(read_table(spark, data_dir, "served_predictions"), *FEATURES))
+    folder = Workspace.open(spark, output_dir).child("models/serving_scaler")
+    save_preprocessing(folder, Scaler.fit(trainable(read_table(spark, data_dir, "computers"))))
+    return load_scaler(folder).apply(once_each(read_table(spark, data_dir, "served_predictions"), *FEATURES))
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

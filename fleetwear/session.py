@@ -17,6 +17,7 @@ SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
 # Defaults of the settings, which are read from the session as "spark.fleetwear.<name>".
 _DEFAULTS = {
+    "smallInputBytes": str(4 * 2**20),
     "sliceRows": "100000",
     "maxBytesPerTrigger": str(256 * 2**30),
     "triggerInterval": "",
@@ -73,15 +74,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all sources of the rows together are under Spark's broadcast threshold.
-
-    Data that Spark would hand whole to every executor cannot overload one task, so operators
-    skip their precautions against hot keys for it. Sources of unknown size count as large.
-    """
+def source_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' sources together are under the session's broadcast threshold."""
+    return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows' sources are so small that guarding against a hot key costs more than the key."""
+    return source_bytes(rows) <= int(setting(rows.sparkSession, "smallInputBytes"))
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -21,7 +21,11 @@ from fleetwear.schema import FEATURES, TARGET
 from fleetwear.sources.tables import SCHEMAS
 
 # Settings under which nothing counts as small and every group of more than 16 rows is sliced.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.fleetwear.sliceRows": "16"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.fleetwear.smallInputBytes": "-1",
+    "spark.fleetwear.sliceRows": "16",
+}
 
 
 @contextmanager

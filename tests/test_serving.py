@@ -2,12 +2,11 @@
 
 import json
 import shutil
-from pathlib import Path
 
 import pytest
 
 from fleetwear.definitions import sql_definition
-from fleetwear.learning.champion import FEATURES_FILE, SCALER_FILE, SUMMARY_FILE, Champion
+from fleetwear.learning.champion import Champion
 from fleetwear.operators import requests
 from fleetwear.plans import serving
 from fleetwear.schema import FEATURES, HOURS, TARGET
@@ -83,8 +82,8 @@ def test_encoded_entries_are_written_with_the_request_field_names(spark, workspa
     assert {tuple(json.loads(line.value)) for line in lines} == {FEATURES}
 
 
-@pytest.mark.parametrize("lost", [SUMMARY_FILE, FEATURES_FILE, SCALER_FILE, "models/RandomForest/member-0"])
+@pytest.mark.parametrize("lost", ["champion.json", "features.json", "scaler.json", "model.json", "member-0"])
 def test_a_missing_artifact_is_named(spark, champion_workspace, tmp_path, lost):
-    shutil.copytree(champion_workspace.root, tmp_path / "partial", ignore=shutil.ignore_patterns(Path(lost).name))
+    shutil.copytree(champion_workspace.root, tmp_path / "partial", ignore=shutil.ignore_patterns(lost))
     with pytest.raises(MissingArtifactError, match=lost):
         Champion.load(Workspace.open(spark, str(tmp_path / "partial")))
