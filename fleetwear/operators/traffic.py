@@ -10,12 +10,12 @@ from fleetwear.functions.times import week_start
 from fleetwear.functions.values import finite_or_null, has_probability, is_flagged
 from fleetwear.operators.columns import finite_values
 from fleetwear.operators.ordered import count_up_to
-from fleetwear.schema import NUMERIC_FEATURES
-from fleetwear.sources.tables import local_table
+from fleetwear.schema import NUMERIC_FEATURES, SEED
+from fleetwear.session import checkpoint
 
-# The KS grid: under 1/256 + 2 * 0.001 of the baseline lies strictly between two of its points.
-_GRID_STEPS = 256
-_GRID_RANK_ERROR = 0.001
+# The KS grid. About 1/256 of the baseline lies between two of its points, give or take 0.001.
+_GRID_POINTS = 255
+_GRID_SAMPLE_VALUES = 250_000
 
 
 def once_each(predictions: DataFrame, *columns: Column | str) -> DataFrame:
@@ -55,23 +55,16 @@ def gridded_ks(
     point has a slot of its own and each stretch between two has another, so frequent values are
     exact and the error is at most the baseline's share of one stretch.
     """
-    levels = [step / _GRID_STEPS for step in range(1, _GRID_STEPS)]
-    finite = baseline.select(*(finite_or_null(name).alias(name) for name in columns))
-    quantiles = finite.approxQuantile(list(columns), levels, _GRID_RANK_ERROR)
-    grids = local_table(
-        baseline.sparkSession,
-        [(name, sorted(set(points))) for name, points in zip(columns, quantiles, strict=True) if points],
-        "column_name string, grid array<double>",
-    )
+    grids = _quantile_grids(baseline, columns)
 
     def slot_shares(records: DataFrame, keys: list[str]) -> DataFrame:
         """Per group and column, an array with the share of values in each slot."""
         values = finite_values(records, columns, keys).join(F.broadcast(grids), "column_name")
-        placed = count_up_to(values, "grid", "value", "passed", len(levels))
+        placed = count_up_to(values, "grid", "value", "passed", _GRID_POINTS)
         on_point = F.get("grid", F.col("passed") - 1).eqNullSafe(F.col("value"))
         slot = 2 * F.col("passed") - on_point.cast("int")
         shares = F.transform(
-            F.sequence(F.lit(0), F.lit(2 * len(levels))),
+            F.sequence(F.lit(0), F.lit(2 * _GRID_POINTS)),
             lambda number: F.nvl(F.try_element_at("seen", number), F.lit(0)) / F.col("n"),
         )
         return (
@@ -115,3 +108,13 @@ def riskiest_computers(predictions: DataFrame, per_fleet: int = 10) -> DataFrame
     return latest.select(
         "fleet_id", F.row_number().over(by_risk).alias("risk_rank"), "computer_id", "prediction_id", "probability"
     ).where(F.col("risk_rank") <= per_fleet)
+
+
+def _quantile_grids(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column with finite values: its sorted ``grid``, placed by a sample of bounded size."""
+    sizes = baseline.agg(*(F.count(finite_or_null(name)) for name in columns)).first()
+    rates = {name: _GRID_SAMPLE_VALUES / max(size, _GRID_SAMPLE_VALUES) for name, size in zip(columns, sizes)}
+    levels = [point / (_GRID_POINTS + 1) for point in range(1, _GRID_POINTS + 1)]
+    sample = finite_values(baseline, columns).sampleBy("column_name", rates, SEED)
+    grid = F.array_distinct(F.percentile_approx("value", levels))
+    return checkpoint(sample.groupBy("column_name").agg(grid.alias("grid")))

@@ -8,6 +8,7 @@ from fleetwear.operators import deliveries
 from fleetwear.operators.profiling import label_figures
 from fleetwear.operators.synthesis import synthetic_cohort
 from fleetwear.schema import REFERENCE_COHORT
+from fleetwear.session import side_by_side
 from fleetwear.sources.stored import ReloadTable
 from fleetwear.sources.tables import create_table, read_table
 from fleetwear.sources.usage_csv import FILE_COLUMNS, read_lines, read_usage_csv, write_usage_csv
@@ -31,13 +32,12 @@ class DeliveryStore:
     def load(self, lines: DataFrame) -> DataFrame:
         """Store the lines of some deliveries, record the load's figures and return the parsed lines."""
         status = F.col("status")
-        self.raw.write(lines)
         parsed, figures = observed(
             deliveries.parse_lines(lines).withColumn("line_text", F.when(status == "malformed", F.col("line_text"))),
             **label_figures(status == "ok"),
             malformed_lines=F.count_if(status == "malformed"),
         )
-        self.parsed.write(parsed)
+        side_by_side(self.workspace.spark, lambda: self.raw.write(lines), lambda: self.parsed.write(parsed))
         self.workspace.record("ingest_usage_files", **figures.get, columns=FILE_COLUMNS)
         return self.parsed.read_commit(self.parsed.commits()[-1])
 

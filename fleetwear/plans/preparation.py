@@ -131,7 +131,7 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _minority_neighbours(computers: DataFrame, reach: float) -> DataFrame:
     rows = trainable(computers)
-    minority = rows.where(F.col(TARGET) == find_minority(rows).label)
+    minority = find_minority(rows, FEATURES).members
     return neighbours.neighbour_pairs(neighbours.nearest_neighbours(minority, Scaler.fit(rows).scales, reach=reach))
 
 

@@ -35,6 +35,10 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # These three lower the fixed cost of planning and compiling each query.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("fleetwear").config(map=recommended | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,10 +1,9 @@
 """Helpers shared by the tests: input folders, DuckDB and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -43,9 +42,7 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     """The text of the plan that Spark would run."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def data_folder(name: str) -> str:
@@ -59,7 +56,9 @@ def write_table(data_dir: Path, name: str, rows: Iterable[dict] | pa.Table, part
         rows = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{part}.parquet")
+    # Spark skips names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(rows, folder / "_draft")
+    (folder / "_draft").rename(folder / f"{part}.parquet")
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:

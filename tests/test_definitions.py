@@ -1,27 +1,51 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fleetwear.catalog import JOBS
 from fleetwear.definitions import sql_definition
 from tests.awkward_tables import VALID_RECORD
-from tests.support import assert_matches_definition, configured, data_folder, physical_plan, write_table
+from tests.support import AS_IF_LARGE, assert_matches_definition, data_folder, physical_plan, write_table
 
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, name):
-    result = JOBS[name](spark, data_folder("sf0.01"))
-    plan = physical_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert_matches_definition(JOBS[name], result, data_folder("sf0.01"))
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_dir, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started four at a time since a small job leaves most cores idle.
+
+    The awkward tables are read with sliced groups and in a time zone with a gap and a half-hour offset.
+    """
+    strained = spark.newSession()
+    for key, value in (AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}).items():
+        strained.conf.set(key, value)
+    inputs = {"usual": (spark, data_folder("sf0.01")), "awkward": (strained, awkward_dir)}
+
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = inputs[tables]
+        result = JOBS[name](session, data_dir)
+        plan = physical_plan(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_matches_definition(JOBS[name], result, data_dir)
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_on_edge_cases_with_sliced_groups_in_another_time_zone(spark, as_if_large, awkward_dir, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_definition(JOBS[name], JOBS[name](spark, awkward_dir), awkward_dir)
+@pytest.mark.parametrize("tables", ["usual", "awkward"])
+def test_job_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
+def test_the_profile_of_an_empty_table_has_its_overall_row(spark, tmp_path):
+    write_table(tmp_path, "computers", [])
+    assert_matches_definition(JOBS["cohort_profile"], JOBS["cohort_profile"](spark, str(tmp_path)), tmp_path)
 
 
 @pytest.mark.parametrize(
