@@ -45,8 +45,8 @@ def chi2_homogeneity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_drift_z(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test in each fleet whether the replacement rate changed between the cohorts."""
-    return drift.target_z_test(_cohorts(spark, data_dir), ["fleet_id"])
+    """Test in each fleet with both cohorts whether the replacement rate changed between them."""
+    return drift.target_z_test(_cohorts(spark, data_dir), ["fleet_id"]).where("n_reference > 0 and n_current > 0")
 
 
 def binned_divergence_drift(spark: SparkSession, data_dir: str) -> DataFrame:
