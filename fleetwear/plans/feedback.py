@@ -1,4 +1,4 @@
-"""Jobs that put late ground truth to use: for labels, for retraining and for judging live models."""
+"""Jobs that put late ground truth to use: for labels, for retraining and for measuring live models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def live_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "served_predictions").where(has_probability())
     predictions = once_each(scored, "fleet_id", "computer_id", "requested_at", "probability")
     versioned = with_version_in_force(predictions, read_table(spark, data_dir, "model_versions"))
-    judged = feedback.with_next_truth(
+    with_truth = feedback.with_next_truth(
         versioned.dropna(subset=keys).drop("model_name"), read_table(spark, data_dir, "label_reports")
     )
-    return evaluate(judged, keys).select(*keys, "n", "labelled", "positives", "roc_auc", "f1")
+    return evaluate(with_truth, keys).select(*keys, "n", "labelled", "positives", "roc_auc", "f1")

@@ -11,7 +11,8 @@ points AS (
 ),
 standard AS (
     SELECT run_id,
-           coalesce(2 * count(*) FILTER (y = 1 AND p >= 0.5) / nullif(sum(y) + count(y) FILTER (p >= 0.5), 0), 0) AS f1_at_half
+           coalesce(2 * count(*) FILTER (y = 1 AND p >= 0.5) / nullif(sum(y) + count(y) FILTER (p >= 0.5), 0), 0)
+               AS f1_at_half
     FROM scores
     GROUP BY run_id
 )

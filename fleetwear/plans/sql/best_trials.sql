@@ -1,5 +1,6 @@
 WITH trials AS (
-    SELECT DISTINCT *, CASE WHEN trial_state = 'COMPLETE' AND isfinite(trial_value) THEN trial_value END AS score
+    SELECT DISTINCT *,
+           CASE WHEN trial_state = 'COMPLETE' AND isfinite(trial_value) THEN trial_value END AS score
     FROM tuning_trials
 )
 SELECT cycle_id, trial_number, trial_value,

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT cohort, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT cohort, unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
+        SELECT cohort,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
                unnest([hours_used_per_day, cost, user_age, computer_age_months]::DOUBLE[]) AS raw
         FROM computers
     )
@@ -16,7 +17,8 @@ ranges(column_name, lo, hi) AS (
     VALUES ('hours_used_per_day', 1, 24), ('cost', 5000, 50000), ('user_age', 8, 65), ('computer_age_months', 1, 60)
 ),
 shares AS (
-    SELECT cohort, column_name, bin, (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY cohort, column_name) + 5) AS share
+    SELECT cohort, column_name, bin,
+           (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY cohort, column_name) + 5) AS share
     FROM (SELECT DISTINCT cohort, column_name, unnest(range(10)) AS bin FROM cells WHERE v IS NOT NULL)
     LEFT JOIN (
         SELECT *, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT AS bin

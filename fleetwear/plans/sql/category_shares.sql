@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT needs_replacement, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT needs_replacement, unnest(['primary_usage', 'brand', 'needs_replacement']) AS column_name,
+        SELECT needs_replacement,
+               unnest(['primary_usage', 'brand', 'needs_replacement']) AS column_name,
                unnest([primary_usage, brand, needs_replacement]::DOUBLE[]) AS raw
         FROM computers
     )

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT cohort, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT cohort, unnest(['primary_usage', 'brand', 'needs_replacement']) AS column_name,
+        SELECT cohort,
+               unnest(['primary_usage', 'brand', 'needs_replacement']) AS column_name,
                unnest([primary_usage, brand, needs_replacement]::DOUBLE[]) AS raw
         FROM computers
     )
@@ -27,7 +28,8 @@ expectations AS (
 tested AS (
     SELECT column_name, n_reference, coalesce(sum(c), 0)::BIGINT AS n_current,
            (sizes.n_current - coalesce(sum(c), 0))::BIGINT AS n_unseen,
-           if(count(r) > 1, sum(pow(c - expected, 2) / expected), NULL) AS statistic, greatest(count(r) - 1, 0)::INT AS dof
+           if(count(r) > 1, sum(pow(c - expected, 2) / expected), NULL) AS statistic,
+           greatest(count(r) - 1, 0)::INT AS dof
     FROM sizes LEFT JOIN expectations USING (column_name)
     GROUP BY column_name, n_reference, sizes.n_current
 ),

@@ -1,8 +1,11 @@
 WITH cells AS (
     SELECT cohort, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT cohort, unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months', 'needs_replacement']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months, needs_replacement]::DOUBLE[]) AS raw
+        SELECT cohort,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months', 'needs_replacement']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months, needs_replacement]::DOUBLE[]) AS raw
         FROM computers
     )
 ),
@@ -36,7 +39,8 @@ spreads AS (
     SELECT column_name, stddev_pop(v) FILTER (cohort = 'reference') AS deviation FROM cells GROUP BY ALL
 ),
 divergences AS (
-    SELECT column_name, sum(if(a = 0, 0, a * ln(2 * a / (a + b))) + if(b = 0, 0, b * ln(2 * b / (a + b)))) / 2 AS divergence
+    SELECT column_name,
+           sum(if(a = 0, 0, a * ln(2 * a / (a + b))) + if(b = 0, 0, b * ln(2 * b / (a + b)))) / 2 AS divergence
     FROM (
         SELECT column_name, r / nullif(n_reference, 0) AS a, c / nullif(n_current, 0) AS b
         FROM codes JOIN sizes USING (column_name)
@@ -45,7 +49,8 @@ divergences AS (
 ),
 scored AS (
     SELECT column_name,
-           if(column_name IN ('primary_usage', 'brand', 'needs_replacement'), 'jensen_shannon', 'wasserstein') AS method,
+           if(column_name IN ('primary_usage', 'brand', 'needs_replacement'), 'jensen_shannon', 'wasserstein')
+               AS method,
            n_reference, n_current,
            if(method = 'wasserstein', area / greatest(0.001, deviation), sqrt(abs(divergence))) AS score,
            coalesce(score >= 0.1, false) AS drifted

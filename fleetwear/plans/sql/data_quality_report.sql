@@ -1,8 +1,10 @@
 WITH cells AS (
     SELECT column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months', 'needs_replacement']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months, needs_replacement]::DOUBLE[]) AS raw
+        SELECT unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months', 'needs_replacement']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months, needs_replacement]::DOUBLE[]) AS raw
         FROM computers
     )
 ),

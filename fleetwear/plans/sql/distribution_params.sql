@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT cohort, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT cohort, unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
+        SELECT cohort,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
                unnest([hours_used_per_day, cost, user_age, computer_age_months]::DOUBLE[]) AS raw
         FROM computers
     )

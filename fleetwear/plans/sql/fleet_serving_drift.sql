@@ -9,7 +9,8 @@ samples AS (
 cells AS (
     SELECT is_served, fleet_id, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT is_served, fleet_id, unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
+        SELECT is_served, fleet_id,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
                unnest([hours_used_per_day, cost, user_age, computer_age_months]::DOUBLE[]) AS raw
         FROM samples
     )

@@ -7,7 +7,8 @@ WITH newest AS (
 decided AS (
     SELECT computer_id, cohort, c.needs_replacement AS own, r.needs_replacement AS reported,
            recorded_at, observed_at, report_id,
-           CASE WHEN cohort IS NULL THEN 'inserted' WHEN observed_at >= recorded_at THEN 'updated' ELSE 'kept' END AS action
+           CASE WHEN cohort IS NULL THEN 'inserted' WHEN observed_at >= recorded_at THEN 'updated' ELSE 'kept' END
+               AS action
     FROM computers c FULL JOIN newest r USING (computer_id)
 )
 SELECT computer_id, cohort, if(action = 'kept', own, reported) AS needs_replacement,

@@ -31,7 +31,8 @@ pairs AS (
     ) AS distance
     FROM minority a JOIN minority b ON a.computer_id <> b.computer_id
 )
-SELECT computer_id, (row_number() OVER (PARTITION BY computer_id ORDER BY distance, neighbour_id))::INT AS neighbour_rank,
+SELECT computer_id,
+       (row_number() OVER (PARTITION BY computer_id ORDER BY distance, neighbour_id))::INT AS neighbour_rank,
        neighbour_id, distance
 FROM pairs
 QUALIFY neighbour_rank <= 5

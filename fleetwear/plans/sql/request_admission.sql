@@ -17,13 +17,13 @@ items AS (
 ),
 numbers AS (
     SELECT request_id, record_index,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'hours_used_per_day' END AS DOUBLE) AS hours_used_per_day,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'cost' END AS DOUBLE) AS cost,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'user_age' END AS DOUBLE) AS user_age,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'primary_usage' END AS DOUBLE) AS primary_usage,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'brand' END AS DOUBLE) AS brand,
-           try_cast(CASE WHEN json_type(item) = 'OBJECT' THEN item ->> 'computer_age_months' END AS DOUBLE) AS computer_age_months
-    FROM items
+           try_cast(fields ->> 'hours_used_per_day' AS DOUBLE) AS hours_used_per_day,
+           try_cast(fields ->> 'cost' AS DOUBLE) AS cost,
+           try_cast(fields ->> 'user_age' AS DOUBLE) AS user_age,
+           try_cast(fields ->> 'primary_usage' AS DOUBLE) AS primary_usage,
+           try_cast(fields ->> 'brand' AS DOUBLE) AS brand,
+           try_cast(fields ->> 'computer_age_months' AS DOUBLE) AS computer_age_months
+    FROM (SELECT *, if(json_type(item) = 'OBJECT', item, NULL) AS fields FROM items)
 ),
 records AS (
     SELECT *, concat_ws(

@@ -7,8 +7,10 @@ WITH trainable AS (
 cells AS (
     SELECT column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months]::DOUBLE[]) AS raw
+        SELECT unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months]::DOUBLE[]) AS raw
         FROM trainable
     )
 ),
@@ -18,8 +20,11 @@ scaler AS (
 sent AS (
     SELECT prediction_id, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT prediction_id, unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months]::DOUBLE[]) AS raw
+        SELECT prediction_id,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months]::DOUBLE[]) AS raw
         FROM served_predictions
     )
 )

@@ -7,8 +7,11 @@ WITH trainable AS (
 cells AS (
     SELECT fleet_id, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT fleet_id, unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months]::DOUBLE[]) AS raw
+        SELECT fleet_id,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months]::DOUBLE[]) AS raw
         FROM trainable
     )
 )

@@ -1,5 +1,6 @@
 WITH tested AS (
-    SELECT fleet_id, count(*) FILTER (cohort = 'reference') AS n_reference, count(*) FILTER (cohort = 'current') AS n_current,
+    SELECT fleet_id, count(*) FILTER (cohort = 'reference') AS n_reference,
+           count(*) FILTER (cohort = 'current') AS n_current,
            avg(needs_replacement) FILTER (cohort = 'reference') AS rate_reference,
            avg(needs_replacement) FILTER (cohort = 'current') AS rate_current,
            (rate_current - rate_reference)

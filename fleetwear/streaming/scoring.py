@@ -32,10 +32,10 @@ def stream_request_rejections(spark: SparkSession, data_dir: str, output_dir: st
     """Keep hourly counts of accepted and rejected scoring requests up to date."""
     calls = stream_table(spark, data_dir, "score_requests").where(requests.is_scoring_call())
     is_accepted = F.col("outcome") == requests.ACCEPTED
-    # Requests are judged before repeats are dropped, so that their bodies are never shuffled.
-    judged = requests.admit(calls).select("request_id", "received_at", "endpoint", "outcome", "n_records")
+    # Requests are checked before repeats are dropped, so that their bodies are never shuffled.
+    checked = requests.admit(calls).select("request_id", "received_at", "endpoint", "outcome", "n_records")
     hourly = (
-        without_repeats(judged, ["request_id"])
+        without_repeats(checked, ["request_id"])
         .groupBy(F.window("received_at", "1 hour"), "endpoint")
         .agg(
             F.count_if(is_accepted).alias("accepted"),

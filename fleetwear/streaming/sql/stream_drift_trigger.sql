@@ -12,7 +12,8 @@ cells AS (
 sent AS (
     SELECT request_date, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT request_date, unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
+        SELECT request_date,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'computer_age_months']) AS column_name,
                unnest([hours_used_per_day, cost, user_age, computer_age_months]::DOUBLE[]) AS raw
         FROM served
     )
@@ -30,7 +31,8 @@ baseline AS (
     GROUP BY column_name, bin
 ),
 daily AS (
-    SELECT request_date, column_name, bin, (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY request_date, column_name) + 5) AS share
+    SELECT request_date, column_name, bin,
+           (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY request_date, column_name) + 5) AS share
     FROM (SELECT DISTINCT request_date, column_name, unnest(range(10)) AS bin FROM sent WHERE v IS NOT NULL)
     LEFT JOIN (
         SELECT *, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT AS bin

@@ -8,8 +8,11 @@ windows AS (
 cells AS (
     SELECT window_start, column_name, CASE WHEN isfinite(raw) THEN raw END AS v
     FROM (
-        SELECT window_start, unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage', 'brand', 'computer_age_months']) AS column_name,
-               unnest([hours_used_per_day, cost, user_age, primary_usage, brand, computer_age_months]::DOUBLE[]) AS raw
+        SELECT window_start,
+               unnest(['hours_used_per_day', 'cost', 'user_age', 'primary_usage',
+                       'brand', 'computer_age_months']) AS column_name,
+               unnest([hours_used_per_day, cost, user_age, primary_usage,
+                       brand, computer_age_months]::DOUBLE[]) AS raw
         FROM windows
     )
 ),

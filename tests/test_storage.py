@@ -30,7 +30,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
-def test_size_is_judged_by_the_sources_and_not_by_the_result(spark):
+def test_size_goes_by_the_sources_and_not_by_the_result(spark):
     assert is_small(spark.range(1000))
     assert not is_small(spark.range(10**9).groupBy(F.col("id") % 2).count())
 
