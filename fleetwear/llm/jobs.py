@@ -1,20 +1,27 @@
 """Each corpus operator applied to its whole input table, with the production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.llm import quality
+from fleetwear.llm.kneser_ney import fit_language_model, score_texts
 from fleetwear.llm.line_runs import remove_repeated_runs
+from fleetwear.llm.mentions import KINDS
 from fleetwear.llm.mixing import plan_mix
+from fleetwear.llm.packing import lots_for, pack_pieces
+from fleetwear.llm.personal_data import find_personal_data
+from fleetwear.llm.projections import embedding_groups
 from fleetwear.llm.simhash import simhash_groups
 from fleetwear.llm.tables import read_table
+from fleetwear.llm.tokens import cut_into_pieces
+from fleetwear.llm.toxicity import fit_toxicity_model, score_toxicity
+from fleetwear.llm.warc_records import PAGE_ID, REFERS_TO_PAGE_ID
+from fleetwear.llm.web_archives import read_packages, write_packages
 
 SOURCE_WEIGHTS = (5, 2, 1)
-
-
-def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """One column of the labels table as ``label``."""
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +31,23 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "quality_score")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate each document's personal data, both of known form and found by its context."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints over four-word shingles differ in at most four bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
@@ -31,6 +55,11 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id", "kept")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label whose cosine is at least 0.93."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text without the runs of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_runs(read_table(spark, data_dir, "documents"))
@@ -40,3 +69,63 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of the sources at their target weights takes."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of six sevenths of them, and with a unigram baseline."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(7) == 2)
+    model = fit_language_model(docs.where("NOT held_out"))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages, storing equal payloads once, and describe each record as it reads back."""
+    records = read_packages(write_packages(read_table(spark, data_dir, "pages"), output_dir))
+    return records.select(
+        records.headers[PAGE_ID.lower()].cast("long").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        records.headers["warc-type"].alias("record_type"),
+        records.headers[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and locate its toxic passages, learning from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(docs, read_labels(spark, data_dir, "toxic").where(_fold(5) != 0))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place every piece of every document in a sequence of 2048 tokens, with a checksum in place of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_path(tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), lots_for(docs))
+
+
+def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """One column of the labels table as ``label``."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(kind).alias("label"))
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer's file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold by its id. A null id counts as an empty one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
