@@ -29,9 +29,9 @@ UNLABELLED = 2
 
 _STEM_CHARACTERS = 5
 _PUNCTUATION = string.punctuation + "“”„‘’«»¡¿…"
-# A term enters the lexicon if its log-odds are this many standard errors above this floor.
-_STANDARD_ERRORS = 1.0
-_MIN_LOG_ODDS = 1.0
+# A term scores its log-odds less this many standard errors, and enters the lexicon if that exceeds the floor.
+_STANDARD_ERRORS = 2.0
+_MIN_LOG_ODDS = 0.5
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -203,8 +203,8 @@ def _fit_lexicon(examples: DataFrame, max_terms: int, prior: float, penalty: flo
         clean = F.greatest(F.col("clean") - int(without_label == 0), F.lit(0)) + prior * (1 - toxic_share)
         toxic = F.greatest(F.col("toxic") - int(without_label == 1), F.lit(0)) + prior * toxic_share
         estimate = F.log(toxic / clean) - math.log(all_toxic / all_clean)
-        error = F.sqrt(1 / toxic + 1 / clean)
-        return F.when(estimate - _STANDARD_ERRORS * error > _MIN_LOG_ODDS, estimate).otherwise(0.0)
+        cautious = estimate - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
+        return F.when(cautious > _MIN_LOG_ODDS, cautious).otherwise(0.0)
 
     columns = [log_odds(label).alias(f"log_odds_{label}") for label in range(UNLABELLED + 1)]
     telling = counts.select("term", "toxic", *columns).where("greatest(log_odds_0, log_odds_1, log_odds_2) > 0")
