@@ -121,21 +121,22 @@ def _common_length(side: str) -> Column:
 def _delete(texts: pa.Array, missing: pa.Array, windows: pa.Array) -> dict[str, list]:
     result = {"text": [], "n_lines": [], "n_removed_lines": [], "removed_runs": []}
     for text, is_null, repeated in zip(texts.to_pylist(), missing.to_pylist(), windows.to_pylist()):
-        lines, runs = text.split("\n") if text else [], _merge(repeated or [])
+        lines = text.encode().split(b"\n") if text else []
+        runs = _merge(repeated or [], lines)
         starts, stops = [0, *(last + 1 for _, last in runs)], [*(first for first, _ in runs), len(lines)]
         left = [line for start, stop in zip(starts, stops) for line in lines[start:stop]]
-        result["text"].append(None if is_null else "\n".join(left))
+        result["text"].append(None if is_null else b"\n".join(left))
         result["n_lines"].append(len(lines))
         result["n_removed_lines"].append(len(lines) - len(left))
         result["removed_runs"].append(runs)
     return result
 
 
-def _merge(windows: Sequence[dict[str, int]]) -> list[tuple[int, int]]:
-    """Join sorted windows that touch or overlap into runs."""
+def _merge(windows: Sequence[dict[str, int]], lines: Sequence[bytes]) -> list[tuple[int, int]]:
+    """Join sorted windows into runs if they overlap or have only blank lines between them."""
     runs = []
     for window in windows:
-        if runs and window["first_line"] <= runs[-1][1] + 1:
+        if runs and not any(map(bytes.strip, lines[runs[-1][1] + 1 : window["first_line"]])):
             runs[-1] = runs[-1][0], max(runs[-1][1], window["last_line"])
         else:
             runs.append((window["first_line"], window["last_line"]))
