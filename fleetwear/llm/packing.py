@@ -102,21 +102,22 @@ def pack_pieces(pieces: DataFrame, lots: int, fit: BestFit = BestFit()) -> DataF
     carried along, and the two new ones replace any with their names. An empty table stays empty.
     A length that is null, not positive or beyond a capacity is an error.
     """
-    rows = pieces.drop("sequence_id", "offset")
     # A lot is known by its first sequence number, which leaves room for 2^32 sequences in each.
     lot = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots)), 32)
-    dealt = rows.withColumn("sequence_id", lot).repartition(lots, "sequence_id")
-    in_order = dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece")
+    rows = pieces.drop("sequence_id", "offset").select(lot.alias("lot"), F.struct("*").alias("row"))
+    order = "lot", F.desc("row.length"), "row.doc_id", "row.piece"
+    in_order = rows.repartition(lots, "lot").sortWithinPartitions(*order)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
         for batch in batches:
-            firsts, placed = batch["sequence_id"].to_numpy(), np.empty((2, len(batch)), np.int64)
-            for row, (first, length) in enumerate(zip(firsts.tolist(), batch["length"].fill_null(0).to_pylist())):
+            firsts, lengths = batch["lot"].to_numpy(), batch["row"].field("length").fill_null(0).to_pylist()
+            numbers, offsets = np.empty((2, len(batch)), np.int64)
+            for row, (first, length) in enumerate(zip(firsts, lengths)):
                 if first != current:
                     current, packer = first, Packer(fit)
-                placed[:, row] = packer.place(length)
-            numbered = batch.drop_columns("sequence_id").append_column("sequence_id", firsts + placed[0])
-            yield numbered.append_column("offset", placed[1])
+                numbers[row], offsets[row] = packer.place(length)
+            yield pa.record_batch({"row": batch["row"], "sequence_id": firsts + numbers, "offset": offsets})
 
-    return in_order.mapInArrow(pack, StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long")]))
+    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return in_order.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
