@@ -81,10 +81,11 @@ def test_significance_report_gathers_the_single_tests(spark):
         assert row.drift_share == pytest.approx(np.mean([other.score < 0.05 for other in report.values()]))
 
 
-@pytest.mark.parametrize(("scale", "method"), [("sf0.001", "kolmogorov_smirnov"), ("sf0.01", "wasserstein")])
-def test_the_report_can_choose_its_method_by_the_size_of_the_reference(spark, scale, method):
-    report = drift.data_drift_report(spark, data_folder(scale), method="auto")
-    assert {row.method for row in report.collect() if row.column_name in NUMERIC_FEATURES} == {method}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize(("method", "measure"), [("significance", "kolmogorov_smirnov"), ("distance", "wasserstein")])
+def test_the_report_uses_the_chosen_method_at_any_size(spark, scale, method, measure):
+    report = drift.data_drift_report(spark, data_folder(scale), method=method)
+    assert {row.method for row in report.collect() if row.column_name in NUMERIC_FEATURES} == {measure}
 
 
 def test_delivery_drift_compares_appended_records_with_their_original(spark, data_dir):
