@@ -21,7 +21,7 @@ shares AS (
            (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY cohort, column_name) + 5) AS share
     FROM (SELECT DISTINCT cohort, column_name, unnest(range(10)) AS bin FROM cells WHERE v IS NOT NULL)
     LEFT JOIN (
-        SELECT *, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT AS bin
+        SELECT *, len([k FOR k IN range(1, 10) IF v >= (lo * (10 - k) + hi * k) / 10])::INT AS bin
         FROM cells JOIN ranges USING (column_name)
     ) USING (cohort, column_name, bin)
     GROUP BY cohort, column_name, bin

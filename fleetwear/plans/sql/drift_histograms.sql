@@ -13,7 +13,8 @@ ranges(column_name, lo, hi) AS (
     VALUES ('hours_used_per_day', 1, 24), ('cost', 5000, 50000), ('user_age', 8, 65), ('computer_age_months', 1, 60)
 ),
 buckets AS (
-    SELECT column_name, if(lo IS NULL, v::INT, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT) AS bucket,
+    SELECT column_name,
+           if(lo IS NULL, v::INT, len([k FOR k IN range(1, 10) IF v >= (lo * (10 - k) + hi * k) / 10])::INT) AS bucket,
            count(*) FILTER (cohort = 'reference') AS n_reference, count(*) FILTER (cohort = 'current') AS n_current
     FROM cells LEFT JOIN ranges USING (column_name)
     WHERE v IS NOT NULL AND cohort IN ('reference', 'current')

@@ -25,7 +25,7 @@ baseline AS (
     SELECT column_name, bin, (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY column_name) + 5) AS share
     FROM (SELECT DISTINCT column_name, unnest(range(10)) AS bin FROM cells WHERE v IS NOT NULL)
     LEFT JOIN (
-        SELECT *, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT AS bin
+        SELECT *, len([k FOR k IN range(1, 10) IF v >= (lo * (10 - k) + hi * k) / 10])::INT AS bin
         FROM cells JOIN ranges USING (column_name)
     ) USING (column_name, bin)
     GROUP BY column_name, bin
@@ -35,7 +35,7 @@ daily AS (
            (count(v) + 0.5) / (sum(count(v)) OVER (PARTITION BY request_date, column_name) + 5) AS share
     FROM (SELECT DISTINCT request_date, column_name, unnest(range(10)) AS bin FROM sent WHERE v IS NOT NULL)
     LEFT JOIN (
-        SELECT *, least(9, greatest(0, floor(10 * (v - lo) / (hi - lo))))::INT AS bin
+        SELECT *, len([k FOR k IN range(1, 10) IF v >= (lo * (10 - k) + hi * k) / 10])::INT AS bin
         FROM sent JOIN ranges USING (column_name)
     ) USING (request_date, column_name, bin)
     GROUP BY request_date, column_name, bin

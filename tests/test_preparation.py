@@ -90,6 +90,12 @@ def test_training_data_is_balanced_and_nothing_leaks_from_the_test_fold(spark, w
     assert audit.is_sound.all() and (audit.real_rows.sum(), audit.synthetic_rows.sum()) == (len(real), len(made))
 
 
+def test_the_audit_finds_a_computer_that_is_in_both_folds_under_different_labels(spark):
+    schema = f"fold string, computer_id bigint, base_id bigint, neighbour_id bigint, {TARGET} int"
+    audit = splitting.audit_folds(local_table(spark, [("train", 1, None, None, 0), ("test", 1, None, None, 1)], schema))
+    assert sorted(audit.collect()) == [("test", 1, 1, 0, 1, False), ("train", 0, 1, 0, 1, False)]
+
+
 def test_the_audit_finds_test_computers_behind_synthetic_rows_and_synthetic_test_rows(spark):
     rows = [
         ("train", 1, None, None, 1),
