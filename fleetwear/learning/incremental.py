@@ -53,26 +53,26 @@ class CountModel:
 
 
 def learn_new_months(labelled: DataFrame, workspace: Workspace) -> dict[date, CountModel]:
-    """Learn the months after the last saved one, saving after each; returns the model after every month.
+    """Learn the months from the last saved one on, saving after each; returns the model after every month.
 
-    One pass counts all pending months. Rows that turn up for a month already learned are not learned.
+    The newest saved month may have been only half there, so it is counted afresh on top of the month
+    before it. One pass counts all pending months. Rows that turn up for an older month are not learned.
     """
     saved = [location.rsplit("/", 1)[1].removesuffix(".json") for location in workspace.find(f"{_FOLDER}/*.json")]
     models = {
         date.fromisoformat(month): CountModel(np.array(workspace.read_json(f"{_FOLDER}/{month}.json")["counts"]))
         for month in saved
     }
-    model = CountModel.empty()
     if models:
-        model = models[max(models)]
-        labelled = labelled.where(F.col("recorded_at") >= F.add_months(F.lit(max(models)), 1).cast("timestamp_ntz"))
+        labelled = labelled.where(F.col("recorded_at") >= F.lit(max(models)).cast("timestamp_ntz"))
 
     sightings = labelled.select(month_start("recorded_at").alias("month"), TARGET, F.posexplode(F.array(*_bins())))
     pending = defaultdict(lambda: CountModel.empty().counts)
     for month, label, feature, bin_no, rows in sightings.groupBy(*sightings.columns).count().collect():
         pending[month][label, feature, bin_no] = rows
     for month in sorted(pending):
-        model = models[month] = CountModel(model.counts + pending[month])
+        before = max((earlier for earlier in models if earlier < month), default=None)
+        model = models[month] = CountModel(models.get(before, CountModel.empty()).counts + pending[month])
         workspace.write_json(f"{_FOLDER}/{month}.json", {"features": FEATURES, "counts": model.counts.tolist()})
     return models
 

@@ -15,14 +15,17 @@ from fleetwear.sources.workspace import Workspace
 
 
 def merge_label_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert late and corrected ground truth into a stored copy of the labelled data."""
+    """Upsert new computers and late or corrected ground truth into a stored copy of the labelled data."""
     workspace = Workspace.open(spark, output_dir)
     reports = read_table(spark, data_dir, "label_reports")
     workspace.publish(reports.where(F.isnull(TARGET) | ~has_label()).distinct(), "quarantine/label_reports")
 
     store = UpsertTable(workspace, "tables/labelled_computers", ["computer_id"])
-    if not store.commits():
-        store.write(feedback.as_label_store(read_table(spark, data_dir, "computers")))
+    computers = read_table(spark, data_dir, "computers")
+    if store.commits():
+        store.write(feedback.new_computers(store.read(), computers))
+    else:
+        store.write(feedback.as_label_store(computers))
     store.write(feedback.label_changes(store.read(), reports))
     return store.read().select("computer_id", "cohort", TARGET, "labelled_at", "report_id", "action")
 
@@ -32,7 +35,7 @@ def point_in_time_training_set(spark: SparkSession, data_dir: str, output_dir: s
     examples = feedback.training_examples(
         read_table(spark, data_dir, "label_reports"), read_table(spark, data_dir, "served_predictions")
     )
-    return Workspace.open(spark, output_dir).publish(examples, "tables/training_examples")
+    return Workspace.open(spark, output_dir).publish(examples.drop("observed_at"), "tables/training_examples")
 
 
 def live_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ _DEFAULTS = {
     "sliceRows": "100000",
     "maxBytesPerTrigger": str(256 * 2**30),
     "triggerInterval": "",
+    "maxTrainingRows": "1000000",
+    "concurrentJobs": "8",
 }
 
-_MAX_CONCURRENT_JOBS = 8
 _folder_lock = threading.Lock()
 
 
@@ -84,9 +85,14 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).computeStats().sizeInBytes()) for i in range(sources.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' sources together are under the session's broadcast threshold."""
-    return source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -96,7 +102,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item side by side, under the caller's job group and tags."""
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(setting(spark, "concurrentJobs"))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [task.result() for task in running]
 

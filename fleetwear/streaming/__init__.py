@@ -5,6 +5,7 @@ workspace, works off what has arrived and returns its result table. Started agai
 ``output_dir`` it takes only what is new. With ``spark.fleetwear.triggerInterval`` set it keeps
 running instead.
 
-There are no watermarks: a row counts however late it is, and a repeat is recognised however long
-after the original it comes. The price is one id of state per row, which RocksDB keeps on disk.
+There are no watermarks and no streaming state: a row counts however late it is, and a repeat is
+recognised however long after the original it comes. The ids seen so far lie in a Parquet folder per
+week of events, and a micro-batch reads only those of its own days.
 """

@@ -16,7 +16,7 @@ from fleetwear.schema import TARGET
 from fleetwear.sources.stored import AppendTable, UpsertTable
 from fleetwear.sources.tables import stream_table
 from fleetwear.sources.workspace import Workspace
-from fleetwear.streaming.runner import no_rows_like, run_stream, without_repeats
+from fleetwear.streaming.runner import Repeats, no_rows_like, run_stream
 
 _CELLS = ("tp", "fp", "fn", "tn")
 
@@ -39,14 +39,14 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
         log.write(batch, commit)
 
     stream = _events(spark, data_dir)
-    run_stream(stream, workspace, "daily_confusion", update)
+    run_stream(stream, workspace, "daily_confusion", update, Repeats(["is_report", "id"], "time"))
     if daily.commits():
         return daily.read()
     return _per_day(_completed_pairs(no_rows_like(stream).withColumn("is_new", F.lit(True))))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both streams as one, without repeats."""
+    """Both streams as one."""
     predictions = (
         stream_table(spark, data_dir, "served_predictions")
         .where(F.isnotnull("computer_id") & has_probability())
@@ -57,8 +57,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_label())
         .selectExpr("true as is_report", "report_id as id", "computer_id", "observed_at as time", TARGET)
     )
-    merged = predictions.unionByName(reports, allowMissingColumns=True)
-    return without_repeats(merged, ["is_report", "id"]).withColumn("week", week_start("time"))
+    return predictions.unionByName(reports, allowMissingColumns=True).withColumn("week", week_start("time"))
 
 
 def _within_reach(log: DataFrame, batch: DataFrame) -> DataFrame:

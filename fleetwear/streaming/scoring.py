@@ -8,7 +8,9 @@ from fleetwear.operators import requests
 from fleetwear.sources.stored import AppendTable
 from fleetwear.sources.tables import read_table, stream_table
 from fleetwear.sources.workspace import Workspace
-from fleetwear.streaming.runner import keep_up_to_date, no_rows_like, run_stream, without_repeats
+from fleetwear.streaming.runner import Repeats, keep_totals, no_rows_like, run_stream
+
+_REPEATED_REQUESTS = Repeats(["request_id"], "received_at")
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,26 +24,25 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
         quarantine.write(requests.rejected_requests(admitted), commit)
         responses.write(champion.answer(admitted), commit)
 
-    arriving = stream_table(spark, data_dir, "score_requests").select("request_id", "endpoint", "request_body")
-    admissions = requests.admit(without_repeats(arriving, ["request_id"]))
-    run_stream(admissions, workspace, "streamed_responses", answer)
+    admissions = requests.admit(stream_table(spark, data_dir, "score_requests").drop("fleet_id", "logged_at"))
+    run_stream(admissions, workspace, "streamed_responses", answer, _REPEATED_REQUESTS)
     return responses.read() if responses.commits() else champion.answer(no_rows_like(admissions))
 
 
 def stream_request_rejections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of accepted and rejected scoring requests up to date."""
-    calls = stream_table(spark, data_dir, "score_requests").where(requests.is_scoring_call())
-    is_accepted = F.col("outcome") == requests.ACCEPTED
-    # Requests are checked before repeats are dropped, so that their bodies are never shuffled.
-    checked = requests.admit(calls).select("request_id", "received_at", "endpoint", "outcome", "n_records")
-    hourly = (
-        without_repeats(checked, ["request_id"])
-        .groupBy(F.window("received_at", "1 hour"), "endpoint")
-        .agg(
+    is_accepted, keys = F.col("outcome") == requests.ACCEPTED, ["hour_start", "endpoint"]
+
+    def count(checked: DataFrame) -> DataFrame:
+        hourly = checked.withColumn("hour_start", F.window("received_at", "1 hour")["start"]).groupBy(*keys)
+        return hourly.agg(
             F.count_if(is_accepted).alias("accepted"),
             F.count_if(~is_accepted).alias("rejected"),
             F.sum(F.when(is_accepted, F.col("n_records")).otherwise(0)).alias("accepted_records"),
         )
-        .select(F.col("window.start").alias("hour_start"), "endpoint", "accepted", "rejected", "accepted_records")
-    )
-    return keep_up_to_date(hourly, Workspace.open(spark, output_dir), "hourly_requests", ["hour_start", "endpoint"])
+
+    # Requests are checked before repeats are dropped, so that their bodies are never shuffled.
+    calls = stream_table(spark, data_dir, "score_requests").where(requests.is_scoring_call())
+    stream = requests.admit(calls).select("request_id", "received_at", "endpoint", "outcome", "n_records")
+    workspace = Workspace.open(spark, output_dir)
+    return keep_totals(stream, _REPEATED_REQUESTS, workspace, "hourly_requests", keys=keys, count=count)
