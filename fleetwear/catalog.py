@@ -68,10 +68,12 @@ _JOBS = (
     evaluation.bootstrap_metric_intervals,
     evaluation.scored_frame,
     evaluation.segment_metrics,
+    evaluation.compare_cycle_candidates,
     experiments.trial_history_export,
     experiments.study_summary,
     experiments.best_trials,
     experiments.trial_convergence,
+    experiments.archive_run_trials,
     experiments.run_log,
     experiments.model_leaderboard,
     experiments.champion_summaries,
@@ -82,6 +84,7 @@ _JOBS = (
     serving.batch_score_requests,
     serving.encode_form_entries,
     serving.form_verdicts,
+    serving.serve_registered_champions,
     serving.score_responses,
     serving.verdict_text,
     serving.top_risk_computers,
@@ -96,6 +99,7 @@ _JOBS = (
     training.imbalance_strategy_scores,
     training.feature_importance,
     training.incremental_model_update,
+    training.fit_fleet_risk_functions,
     training_run.full_training_run,
     scoring.stream_score_requests,
     scoring.stream_request_rejections,

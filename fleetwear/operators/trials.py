@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetwear.functions.times import elapsed, in_seconds
-from fleetwear.functions.values import is_finite
+from fleetwear.functions.values import finite_or_null, is_finite
+from fleetwear.operators.joins import join_per_key
 from fleetwear.operators.ordered import running_max, scan_groups
 from fleetwear.operators.quantiles import exact_quantile, rank_values
 
@@ -85,5 +86,32 @@ def convergence(trials: DataFrame) -> DataFrame:
     )
 
 
+def run_histories(runs: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each run with all ``trials`` of its cycle's search, the best of them, and the refit's gain over that."""
+    entry = F.struct(
+        "trial_number",
+        "trial_state",
+        finite_or_null("trial_value").alias("trial_value"),
+        "datetime_start",
+        "datetime_complete",
+        in_seconds(elapsed("datetime_start", "datetime_complete")).alias("seconds"),
+        F.struct(*_setting_columns(trials)).alias("settings"),
+    )
+    standing = F.when(is_scored(), F.struct((-F.col("trial_value")).alias("loss"), "trial_number"))
+    searches = (
+        trials.distinct()
+        .groupBy("cycle_id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("trials"), F.min(standing).alias("best"))
+    )
+    return join_per_key(runs, searches, ["cycle_id"], "left").select(
+        "run_id",
+        "cycle_id",
+        F.coalesce(F.array_size("trials"), F.lit(0)).cast("bigint").alias("n_trials"),
+        F.coalesce("trials", F.array()).alias("trials"),
+        F.col("best.trial_number").alias("best_trial_number"),
+        (finite_or_null("metrics.avg_precision") + F.col("best.loss")).alias("refit_gap"),
+    )
+
+
 def _setting_columns(trials: DataFrame) -> list[str]:
     return [name for name in trials.columns if name.startswith("params_")]

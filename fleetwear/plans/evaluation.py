@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwear.learning.tracking import RunLog
-from fleetwear.operators import metrics
+from fleetwear.operators import comparison, metrics
 from fleetwear.operators.bootstrap import bootstrap_intervals
 from fleetwear.operators.runs import metric_entries
 from fleetwear.schema import BRAND, FEATURES, TARGET, USAGE
@@ -105,5 +105,11 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.evaluate(per_dimension, keys).select(*keys, "n", "positives", "roc_auc", "f1")
 
 
+def compare_cycle_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each cycle's tuned model with its baseline on their shared test computers, and test the gap."""
+    shared = comparison.shared_scores(_scores(spark, data_dir), read_table(spark, data_dir, "training_runs"))
+    return comparison.compare_candidates(shared)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_scores(read_table(spark, data_dir, "holdout_scores"))

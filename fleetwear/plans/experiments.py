@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fleetwear.learning.tracking import ModelRegistry, RunLog
 from fleetwear.operators import runs, trials
 from fleetwear.operators.metrics import METRICS
-from fleetwear.session import checkpoint
+from fleetwear.schema import BOOSTED_TREES
+from fleetwear.session import checkpoint, side_by_side
+from fleetwear.sources.stored import UpsertTable
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.trial_csv import publish_trial_history
 from fleetwear.sources.workspace import Workspace
@@ -33,6 +35,24 @@ def trial_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.convergence(read_table(spark, data_dir, "tuning_trials"))
 
 
+def archive_run_trials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each search's trials with the tuned run that it produced, and compare the refit with the best trial."""
+    workspace, history = Workspace.open(spark, output_dir), read_table(spark, data_dir, "tuning_trials")
+    is_tuned = (F.col("model_name") == BOOSTED_TREES) & (F.col("run_status") == "FINISHED")
+    tuned = read_table(spark, data_dir, "training_runs").where(is_tuned)
+    archive = UpsertTable(workspace, "tracking/run_trials", ["run_id"])
+    orphans, _ = side_by_side(
+        spark,
+        lambda: workspace.publish(history.join(tuned, "cycle_id", "left_anti").distinct(), "quarantine/orphan_trials"),
+        lambda: archive.write(trials.run_histories(tuned, history)),
+    )
+    workspace.record("archive_run_trials", orphan_trials=orphans.count())
+
+    archived = archive.read().join(tuned, "run_id", "left_semi")
+    RunLog(workspace).write(runs.setting_entries(archived, "n_trials"))
+    return archived.withColumn("trials", F.transform("trials", lambda trial: trial.dropFields("seconds", "settings")))
+
+
 def run_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert every run's settings and metrics into one long, searchable log, and return the log."""
     log = RunLog(Workspace.open(spark, output_dir))

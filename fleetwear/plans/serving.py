@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetwear.functions import responses
 from fleetwear.functions.values import all_of, has_probability
+from fleetwear.learning import fleet_serving
 from fleetwear.learning.champion import Champion
 from fleetwear.operators import categories, requests, traffic
 from fleetwear.operators.runs import with_version_in_force
 from fleetwear.schema import FEATURES, NUMERIC_FEATURES, SERVING_RANGES
+from fleetwear.session import checkpoint, side_by_side
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace
 
@@ -60,6 +62,25 @@ def form_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
+def serve_registered_champions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer each fleet's traffic with the model that its registry named then, and quarantine the rest."""
+    workspace = Workspace.open(spark, output_dir)
+    logged = read_table(spark, data_dir, "served_predictions")
+    records = traffic.once_each(logged, "fleet_id", "requested_at", *FEATURES)
+    models, dispatched = side_by_side(
+        spark,
+        lambda: fleet_serving.serving_models(workspace, read_table(spark, data_dir, "computers")),
+        lambda: checkpoint(fleet_serving.dispatch(records, read_table(spark, data_dir, "model_versions"))),
+    )
+    answered, unanswered = side_by_side(
+        spark,
+        lambda: workspace.publish(fleet_serving.respond(dispatched, models), "tables/fleet_responses"),
+        lambda: workspace.publish(dispatched.where(F.isnull("model_used")), "quarantine/unanswered_records"),
+    )
+    refused = unanswered.select("prediction_id", "registry_version", "status")
+    return answered.unionByName(refused, allowMissingColumns=True)
+
+
 def score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged scores into responses: decision, rounded probability and the version then in force."""
     scores = _logged_scores(spark, data_dir, "fleet_id", "requested_at")

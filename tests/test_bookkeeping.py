@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from fleetwear.cli import main
+from fleetwear.definitions import sql_definition
 from fleetwear.learning.tracking import ModelRegistry, RunLog
 from fleetwear.plans import drift, evaluation, experiments, feedback, quality
 from fleetwear.schema import FEATURES
 from fleetwear.sources.stored import UpsertTable
 from fleetwear.sources.tables import read_table
-from tests.support import assert_matches_definition, assert_same_rows, data_folder, run_sql
+from tests.support import assert_matches_definition, assert_same_rows, data_folder, run_sql, write_table
 
 
 @pytest.fixture
@@ -95,6 +96,33 @@ def test_merging_reports_again_changes_nothing_and_never_touches_features(spark,
     assert_same_rows(spark.read.parquet(workspace.path("quarantine/label_reports")), run_sql(awkward_dir, unusable))
 
 
+def test_computers_that_arrive_after_their_reports_are_merged_like_the_others(spark, workspace, tmp_path, data_dir):
+    write_table(tmp_path, "label_reports", run_sql(data_dir, "FROM label_reports"))
+    for part, side in enumerate(("<", ">=")):
+        computers = run_sql(data_dir, f"FROM computers WHERE recorded_at {side} '2024-11-16'")
+        write_table(tmp_path, "computers", computers, part=f"part-{part}")
+        merged = feedback.merge_label_reports(spark, str(tmp_path), workspace.root)
+        assert_matches_definition(feedback.merge_label_reports, merged, tmp_path)
+
+
+def test_archiving_more_runs_keeps_the_earlier_histories(spark, workspace, tmp_path, data_dir):
+    for parity in (0, 1, 1):
+        folder = tmp_path / f"cycles-{parity}"
+        for name in ("training_runs", "tuning_trials"):
+            write_table(folder, name, run_sql(data_dir, f"FROM {name} WHERE cycle_id % 2 = {parity}"))
+        experiments.archive_run_trials(spark, str(folder), workspace.root)
+
+    expected = run_sql(data_dir, sql_definition(experiments.archive_run_trials))
+    archive = UpsertTable(workspace, "tracking/run_trials", ["run_id"]).read()
+    assert_same_rows(archive.drop("trials"), expected.drop_columns("trials"))
+    trial = archive.where("n_trials > 0").first().trials[0]
+    assert len(trial.settings) == 9 and "seconds" in trial
+    logged = RunLog(workspace).read().selectExpr("run_id", "bigint(text_value) AS n_trials")
+    assert_same_rows(logged, expected.select(["run_id", "n_trials"]))
+    orphans = spark.read.parquet(workspace.path("quarantine/orphan_trials"))
+    assert workspace.read_json("records/archive_run_trials.json") == {"orphan_trials": orphans.count()}
+
+
 def test_command_line_lists_and_runs_jobs(spark, workspace, data_dir, capsys):
     main(["list"])
     assert "data_drift_report" in capsys.readouterr().out
