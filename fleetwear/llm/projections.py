@@ -2,7 +2,8 @@
 
 A pass gives each vector a code of the signs of its projections on random directions, sorts the vectors
 of each label by that code, and compares each with a window of its successors. Close vectors share a long
-start of the code in some pass. The verified pairs of all passes are united into components.
+start of the code in some pass. The verified pairs of all passes are united into components. The passes
+move only codes and short sketches; a vector follows if its window holds a plausible partner.
 
 A window cannot hold all partners of a vector in a large group, so links are then counted exactly within
 each component. Those of its vectors that lie within half the linking angle of its centre are all linked
@@ -10,7 +11,7 @@ with each other and need no comparison. Only the others are compared, in tiles o
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from fleetwear.schema import SEED
 from fleetwear.session import checkpoint
 
 _CODE_BITS = 48
+_SKETCH_BITS = 256
+# How far, in standard deviations, a linked pair's sketches may be further apart than expected.
+_SKETCH_TOLERANCE = 6
 _WINDOWS_PER_BLOCK = 8
 _ROUNDING_MARGIN = 1e-9
 
@@ -86,43 +90,70 @@ def passes_needed(rows: int, window: int, threshold: float, recall: float) -> in
 
 
 def _window_links(points: DataFrame, passes: int, window: int, threshold: float, seed: int) -> DataFrame:
-    """Links that connect the verified pairs. Only codes are sorted; vectors go straight to their blocks."""
-    ranked = scan_groups(_codes(points, passes, seed), ["sweep", "family"], ["code", "node"], {"rank": running_count()})
-    places = ranked.groupBy("node", "family").agg(F.collect_list(F.struct("sweep", "rank")).alias("places"))
-    # The first window of a block also closes the block before it.
-    size = _WINDOWS_PER_BLOCK * window
-    blocks = F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})")
-    placed = points.join(places, ["node", "family"]).select("family", "node", "vector", F.inline("places"))
-
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        matrix, clusters = _matrix(block["vector"]), Clusters(len(block))
-        for start in range(0, len(block), window):
-            close = _cosines(matrix[start : start + window], matrix[start : start + 2 * window]) >= threshold
-            first, second = np.nonzero(close)
-            within = (first < second) & (second - first <= window)
-            clusters.link(start + first[within], start + second[within])
+    """Links that connect the pairs which meet in a window and reach the threshold."""
+    differing = _SKETCH_BITS * math.acos(threshold) / math.pi
+    most_differing = differing + _SKETCH_TOLERANCE * math.sqrt(differing + 1)
+
+    def is_plausible(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        counts = (np.bitwise_count(own[:, None] ^ other) for own, other in zip(left.T, right.T))
+        return sum(counts, np.uint16(0)) <= most_differing
+
+    def screen(block: pa.Table) -> pa.Table:
+        block, is_candidate = block.sort_by("rank"), np.zeros(len(block), bool)
+        sketches = pc.list_flatten(block["sketch"]).to_numpy().view(np.uint64).reshape(len(block), -1)
+        for first, second in _pairs_in_windows(block, sketches, window, is_plausible):
+            is_candidate[first] = is_candidate[second] = True
+        return block.drop_columns("sketch").filter(is_candidate)
+
+    def verify(block: pa.Table) -> pa.Table:
+        block, clusters = block.sort_by("rank"), Clusters(len(block))
+        matrix = _matrix(block["vector"])
+        for pairs in _pairs_in_windows(block, matrix, window, lambda left, right: _cosines(left, right) >= threshold):
+            clusters.link(*pairs)
         return clusters.stars(block["node"].to_numpy())
 
-    by_block = placed.withColumn("block", F.explode(blocks)).groupBy("sweep", "family", "block")
-    return by_block.applyInArrow(compare, LINKS)
+    ranked = scan_groups(_codes(points, passes, seed), ["sweep", "family"], ["code", "node"], {"rank": running_count()})
+    # The first window of a block also closes the block before it.
+    size, keys = _WINDOWS_PER_BLOCK * window, ("sweep", "family", "block")
+    numbers = F.explode(F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})"))
+    blocks = ranked.drop("code").withColumn("block", numbers)
+    candidates = blocks.groupBy(*keys).applyInArrow(screen, blocks.drop("sketch").schema)
+    with_vectors = candidates.join(points.select("node", "family", "vector"), ["node", "family"])
+    return with_vectors.groupBy(*keys).applyInArrow(verify, LINKS)
+
+
+def _pairs_in_windows(
+    block: pa.Table, rows: np.ndarray, window: int, is_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the close rows of a sorted block whose ranks are at most a window apart."""
+    ranks = block["rank"].to_numpy()
+    for start in range(0, len(rows), window):
+        close = is_close(rows[start : start + window], rows[start : start + 2 * window])
+        first, second = np.add(start, np.nonzero(close))
+        within = (first < second) & (ranks[second] - ranks[first] <= window)
+        yield first[within], second[within]
 
 
 def _codes(points: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each point's ``code`` in each pass, the ``sweep``."""
+    """Each point's ``code`` in each pass, the ``sweep``, and its ``sketch`` of further signs."""
+
+    def signs(matrix: np.ndarray, draw: int, bits: int) -> np.ndarray:
+        return matrix @ np.random.default_rng([seed, draw]).standard_normal((matrix.shape[1], bits)) > 0
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                matrix, named = _matrix(alike["vector"]), alike.drop_columns("vector")
-                for sweep in range(passes):
-                    directions = np.random.default_rng([seed, sweep]).standard_normal((length, _CODE_BITS))
-                    codes = (matrix @ directions > 0) @ (1 << np.arange(_CODE_BITS))
+                matrix = _matrix(alike["vector"])
+                sketches = np.packbits(signs(matrix, 0, _SKETCH_BITS), axis=1).view(np.int64)
+                named = alike.drop_columns("vector").append_column("sketch", pa.array(list(sketches)))
+                for sweep in range(1, passes + 1):
+                    codes = signs(matrix, sweep, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
                     yield named.append_column("sweep", np.full(len(codes), sweep)).append_column("code", codes)
 
-    schema = StructType([*points.select("node", "family").schema, *StructType.fromDDL("sweep long, code long")])
+    added = StructType.fromDDL("sketch array<long>, sweep long, code long")
+    schema = StructType([*points.select("node", "family").schema, *added])
     return points.select("node", "family", "vector").mapInArrow(encode, schema)
 
 
