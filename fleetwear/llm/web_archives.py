@@ -25,6 +25,7 @@ from fleetwear.llm.frames import identity
 from fleetwear.llm.warc_records import decode_record, encode_page
 from fleetwear.llm.zip_ranges import STORED, ArchiveError, data_offset, member_lines, read_directory
 from fleetwear.session import checkpoint, shuffle_partitions
+from fleetwear.sources.workspace import Workspace
 
 _WARC_FOLDER, _INDEX_FOLDER = "archive/", "indexes/"
 _WARC_NAME, _INDEX_NAME = "data.warc.gz", "index.cdxj"
@@ -57,7 +58,8 @@ def write_packages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
     response and the others revisit it. Packages go to a new folder in ``output_dir``, or else in the
-    cluster's shared folder. Go by the returned list: a lost task may leave a package that is not in it.
+    cluster's shared folder. Go by the returned list, which is kept there as the table ``packages``: a lost
+    task may leave a package that is not in it.
 
     Null html is an empty payload, and long html is stored whole. A null url becomes ``urn:page:<id>``.
     A null id sorts last and is left out of the headers. Repeated rows get one record. Other columns are
@@ -76,7 +78,8 @@ def write_packages(
             yield pa.RecordBatch.from_pylist([package], _PACKAGES)
 
     columns = marked.select(F.col("key.id").alias("page_id"), "url", "payload", "original")
-    return checkpoint(columns.mapInArrow(write, from_arrow_schema(_PACKAGES)))
+    written = columns.mapInArrow(write, from_arrow_schema(_PACKAGES))
+    return Workspace(pages.sparkSession, folder).publish(written, "packages")
 
 
 def read_packages(packages: DataFrame, *, read_bytes: int = 2**20) -> DataFrame:
