@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwear.session import shuffle_partitions
+
 _DOCUMENTS_PER_LOT = 4096
 _MAX_OPEN_SEQUENCES = 8192
 
@@ -106,7 +108,7 @@ def pack_pieces(pieces: DataFrame, lots: int, fit: BestFit = BestFit()) -> DataF
     lot = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots)), 32)
     rows = pieces.drop("sequence_id", "offset").select(lot.alias("lot"), F.struct("*").alias("row"))
     order = "lot", F.desc("row.length"), "row.doc_id", "row.piece"
-    in_order = rows.repartition(lots, "lot").sortWithinPartitions(*order)
+    in_order = rows.repartition(min(lots, shuffle_partitions(rows.sparkSession)), "lot").sortWithinPartitions(*order)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
