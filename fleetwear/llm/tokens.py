@@ -85,15 +85,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: int = 2
     Every row gives its own pieces, a repeated one or one with a null id too. Other columns are not
     read, and an empty table gives no pieces. Only the submitting machine needs the tokenizer file.
     """
-    # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     end, step = pack("<I", end_id), max_tokens * ID_BYTES
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+        encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
         for batch in batches:
             for texts, doc_ids in slices(batch["text"], batch["doc_id"]):
                 rows, numbers, pieces = [], [], []
-                for row, ids in enumerate(encoder.value.encode(texts)):
+                for row, ids in enumerate(encoder.encode(texts)):
                     ids += end
                     for number, (start, stop) in enumerate(pairwise(range(0, len(ids) + step, step))):
                         rows.append(row)
