@@ -21,7 +21,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, output_dir: str |
     quarantine = AppendTable(workspace, "quarantine/streamed_requests")
 
     def answer(admitted: DataFrame, commit: int) -> None:
-        quarantine.write(requests.rejected_requests(admitted), commit)
+        quarantine.write(requests.rejected_requests(admitted).drop("received_at"), commit)
         responses.write(champion.answer(admitted), commit)
 
     admissions = requests.admit(stream_table(spark, data_dir, "score_requests").drop("fleet_id", "logged_at"))
