@@ -1,6 +1,5 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -18,10 +17,12 @@ from fleetwear.llm.text import Words, slices
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 800_000
+_SLICE_BYTES = 5 * 2**20
+_CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
-_BEFORE_PUNCTUATION = re.compile(rb"(?<=[A-Za-z])(?=[.,!?])")
-_PROBE = " The tokenizer's  WordCache,\tÜber 12.5%!\n\nWorks... or Not? "
+# Words whose capitals cannot be part of an accented letter or of a special token.
+_PLAINLY_CAPITALISED = "^([A-Z][a-z][^A-Z]*|[A-Z]+[.,!?]*)$"
+_PROBE = " The tokenizer's  WordCache,\tÜber 12.5%!\n\nWORKS... or Not? "
 
 
 class Encoder:
@@ -33,11 +34,11 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, without special tokens."""
-        return self._by_word(texts) if self._is_wordwise else self._whole(texts.to_pylist())
+        return (self._by_word(texts) if self._is_wordwise else _encode(self._tokenizer, texts)).to_pylist()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -48,33 +49,45 @@ class Encoder:
 
     @cached_property
     def _is_wordwise(self) -> bool:
-        return self._by_word(pa.array([_PROBE])) == self._whole([_PROBE])
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def _by_word(self, texts: pa.Array) -> list[bytes]:
-        known, words = self._known, Words.of(texts)
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        ids = list(map(known.get, distinct))
-        unknown = {place: _plain_parts(distinct[place]) for place, found in enumerate(ids) if found is None}
-        new = list({part for parts in unknown.values() for part in parts if part not in known})
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            lot = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(lot, self._whole([part.decode() for part in lot])))
-        for place, parts in unknown.items():
-            ids[place] = b"".join(map(known.__getitem__, parts))
-        in_order = pa.array(ids, pa.large_binary()).take(words.codes)
-        by_text = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(words.counts)]), in_order)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-
-def _plain_parts(word: bytes) -> tuple[bytes, ...]:
-    """A word without its opening capital, apart from its punctuation, so that variants share one entry."""
-    return tuple(_BEFORE_PUNCTUATION.split(word[:1].lower() + word[1:] if word[:2].isalpha() else word))
+        probe = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        return self._by_word(probe) == _encode(self._tokenizer, probe)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        """Capitals and closing punctuation are taken off the words, so that their variants share one entry."""
+        words = Words.of(texts)
+        is_plain = pc.match_substring_regex(words.distinct, _PLAINLY_CAPITALISED)
+        lowered = pc.if_else(is_plain, pc.ascii_lower(words.distinct), words.distinct)
+        parts = Words.of(pc.replace_substring_regex(lowered, "([a-z])([.,!?])", r"\1 \2"))
+        return _joined(words, _joined(parts, self._look_up(parts.distinct.cast(pa.large_string()))))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache keeps the first that it meets, and so the frequent ones."""
+        places = pc.index_in(words, self._known_words)
+        is_new, is_bare = places.is_null(), pc.match_substring_regex(words, "^[a-z]+$")
+        ids = self._known_ids.take(places)
+        # A word of small letters needs neither normalising nor splitting, which take half of the time.
+        for tokenizer, suits in ((Tokenizer(self._tokenizer.model), is_bare), (self._tokenizer, pc.invert(is_bare))):
+            chosen = pc.and_(is_new, suits)
+            ids = pc.replace_with_mask(ids, chosen, _encode(tokenizer, words.filter(chosen)))
+        if len(self._known_words) < _CACHED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, words.filter(is_new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.filter(is_new)])
+        return ids
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    packed = []
+    for start in range(0, len(texts), _WORDS_PER_CALL):
+        lot = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(lot, add_special_tokens=False)
+        packed += [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+    return pa.array(packed, pa.large_binary())
+
+
+def _joined(words: Words, ids_of_distinct: pa.Array) -> pa.Array:
+    """The ids of each text's words in a row."""
+    by_text = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids_of_distinct.take(words.codes))
+    return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -92,7 +105,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, *, max_tokens: int = 2
         # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
         encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
         for batch in batches:
-            for texts, doc_ids in slices(batch["text"], batch["doc_id"]):
+            for texts, doc_ids in slices(batch["text"], batch["doc_id"], size=_SLICE_BYTES):
                 rows, numbers, pieces = [], [], []
                 for row, ids in enumerate(encoder.encode(texts)):
                     ids += end
