@@ -102,7 +102,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     place, text_end = np.arange(len(words)), np.cumsum(np.bincount(owner))[owner]
     first = np.flatnonzero((place + shingle_words <= text_end) | (np.diff(owner, prepend=-1) > 0))
     stop = np.minimum(first + shingle_words, text_end[first])
-    shingles = map(content.__getitem__, map(slice, offsets[first].tolist(), (offsets[stop] - 1).tolist()))
+    shingles = map(content.__getitem__, map(slice, offsets[first].data, (offsets[stop] - 1).data))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(first))
 
     starts = np.flatnonzero(np.diff(owner[first], prepend=-1))

@@ -62,9 +62,9 @@ class Lexicon:
         words, found = Words.of(texts), [[] for _ in range(len(texts))]
         scores, ends = self.word_scores(words, labels.to_numpy()), np.cumsum(words.counts)
         for row in np.unique(words.owner[scores > 0]):
-            spans = list(re.finditer(WORD, texts[row].as_py()))
+            spans = np.fromiter(map(re.Match.span, re.finditer(WORD, texts[row].as_py())), (np.int64, 2))
             segments = maximal_segments(scores[ends[row] - words.counts[row] : ends[row]])
-            found[row] = [(spans[first].start(), spans[last].end(), total) for first, last, total in segments]
+            found[row] = [(spans[first, 0], spans[last, 1], total) for first, last, total in segments]
         return {"n_words": words.counts, "segments": found}
 
 
