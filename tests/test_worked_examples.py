@@ -1,16 +1,20 @@
 """Small cases whose results were worked out by hand, independently of the jobs' SQL."""
 
+import json
 import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from fleetwear.plans import drift, evaluation, experiments, feedback, preparation, serving
+from fleetwear.plans import drift, evaluation, experiments, feedback, ingestion, preparation, quality, serving
 from fleetwear.schema import BOOSTED_TREES, FOREST, HOURS, TARGET
-from tests.awkward_tables import VALID_RECORD
+from fleetwear.streaming.feature_store import stream_feature_store
+from fleetwear.streaming.live_confusion import stream_live_confusion
+from tests.awkward_tables import HEADER, VALID_RECORD
 from tests.support import write_table
 
 MONDAY = datetime(2025, 3, 3)
+RECORD = tuple(VALID_RECORD.values())
 
 
 def day(number: float) -> datetime:
@@ -21,13 +25,18 @@ def table(columns: str, *rows: tuple, **common) -> list[dict]:
     return [common | dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def up_to_rounding(value):
+    return pytest.approx(value) if isinstance(value, float) else value
+
+
 @pytest.fixture
 def check(spark, tmp_path):
-    def run(job, expected: list[tuple], **tables: list[dict]) -> None:
+    def run(job, expected: list[tuple], only: str | None = None, **tables: list[dict]) -> None:
         for name, rows in tables.items():
             write_table(tmp_path, name, rows)
-        found = sorted(map(tuple, job(spark, str(tmp_path)).collect()), key=str)
-        assert found == [pytest.approx(row) for row in sorted(expected, key=str)]
+        result = job(spark, str(tmp_path)).collect()
+        found = sorted((tuple(row) for row in result if only is None or row.column_name == only), key=str)
+        assert found == [tuple(map(up_to_rounding, row)) for row in sorted(expected, key=str)]
 
     return run
 
@@ -44,6 +53,28 @@ TRIALS = table(
     (3, "COMPLETE", 0.4, day(9), day(8)),
     cycle_id=7,
 )
+COHORTS = table(
+    f"cohort {HOURS} brand {TARGET}",
+    *[("reference", 1.0, 1, 1), ("reference", 2.0, 1, 0), ("reference", 3.0, 2, 0), ("reference", 4.0, 2, 0)],
+    *[("current", 3.0, 1, 1), ("current", 4.0, 2, 1), ("current", 5.0, 2, 1), ("current", 6.0, 3, 0)],
+    fleet_id=1,
+    **VALID_RECORD,
+)
+PREDICTIONS = 2 * table(
+    "prediction_id computer_id requested_at probability",
+    (1, 10, day(0), 0.9),
+    (2, 10, day(1), 0.03125),
+    (3, 11, day(2), 0.49996),
+    fleet_id=1,
+    **VALID_RECORD,
+)
+REPORTS = table(
+    f"report_id computer_id observed_at {TARGET}",
+    (1, 10, day(0.5), 0),
+    (2, 10, day(0.5), 1),
+    (3, 11, day(1), 1),
+    (4, 10, day(8), 1),
+)
 
 
 def test_roc_points(check):
@@ -145,3 +176,139 @@ def test_a_week_is_compared_with_the_one_just_before(check):
     scores = table("prediction_id requested_at probability", (1, day(0), 0.05), (2, day(7), 0.95), fleet_id=1)
     expected = [(1, date(2025, 3, 3), 1, 0.05, 0.0, None), (1, date(2025, 3, 10), 1, 0.95, 1.0, math.log(3) / 3)]
     check(drift.weekly_score_drift, expected, served_predictions=scores)
+
+
+def test_ranking_metrics(check):
+    check(evaluation.run_metrics, [("r", 4, 2, 0.875, 5 / 6, 5 / 3, 0.8)], holdout_scores=SCORES)
+
+
+def test_a_score_keeps_its_row_without_a_computer_or_a_valid_probability(check):
+    scores = table(f"computer_id {TARGET} probability", (1, 0, 0.5), (2, 1, 1.5), run_id="r")
+    expected = [("r", 1, *RECORD, 0, 0.5, 1, "fp"), ("r", 2, *[None] * 6, 1, 1.5, None, None)]
+    check(evaluation.scored_frame, expected, holdout_scores=scores, computers=[VALID_RECORD | {"computer_id": 1}])
+
+
+def test_cohort_profile(check):
+    expected = [("all", None, None, 8, 8, 4, 4, 0.5)]
+    for level, fleet in (("cohort", None), ("fleet", 1)):
+        expected += [(level, "reference", fleet, 4, 4, 1, 0, 0.25), (level, "current", fleet, 4, 4, 3, 4, 0.75)]
+    check(quality.cohort_profile, expected, computers=COHORTS)
+
+
+def test_all_kinds_of_missing_values_are_equal_when_counting_duplicates(check):
+    computers = table("cost", (None,), (math.nan,), (math.inf,), (7.0,), cohort="current", **VALID_RECORD)
+    check(quality.dataset_quality_checks, [("current", 4, 7, 4, 0, 2, 3, 6, 1)], computers=computers)
+
+
+def test_summary_of_a_column(check):
+    expected = [(HOURS, "numeric", 8, 0, 0.0, 6, 1.0, 6.0, 3.0, 2, 3.5, math.sqrt(18 / 7), 2.75, 3.5, 4.25)]
+    check(quality.data_quality_report, expected, only=HOURS, computers=COHORTS)
+
+
+def test_shares_of_a_code(check):
+    expected = [("brand", 1, 3, 3 / 8, 2 / 3), ("brand", 2, 4, 0.5, 0.5), ("brand", 3, 1, 1 / 8, 0.0)]
+    check(quality.category_shares, expected, only="brand", computers=COHORTS)
+
+
+def test_usage_bands_begin_at_their_edges(check):
+    computers = table(f"{HOURS} {TARGET}", (12.0, 1), (15.9, 0), (16.0, 0), cohort="c", cost=5000.0, user_age=50.0)
+    expected = [("c", "12_to_16", 2, 1, 0.5, 0.154), ("c", "16_plus", 1, 0, 0.0, 0.242)]
+    check(quality.rate_by_usage_band, expected, computers=computers)
+
+
+def test_largest_gap_between_distribution_functions(check):
+    p_value = 2 * (math.exp(-1) - math.exp(-4) + math.exp(-9) - math.exp(-16))
+    check(drift.ks_drift, [(HOURS, 4, 4, 0.5, p_value, False)], only=HOURS, computers=COHORTS)
+    check(drift.mean_shift, [(HOURS, 2.5, 4.5, 2.0, False)], only=HOURS)
+
+
+def test_the_fit_leaves_out_an_unseen_code_and_the_homogeneity_test_counts_it(check):
+    fit = ("brand", 4, 3, 1, 1 / 3, 1, math.erfc(math.sqrt(1 / 6)), False)
+    check(drift.chi2_drift, [fit], only="brand", computers=COHORTS)
+    check(drift.chi2_homogeneity_drift, [("brand", 4, 4, 4 / 3, 2, math.exp(-2 / 3), False)], only="brand")
+
+
+def test_change_of_the_replacement_rate(check):
+    check(drift.target_drift_z, [(1, 4, 4, 0.25, 0.75, math.sqrt(2), math.erfc(1), False)], computers=COHORTS)
+
+
+def test_a_scale_is_the_population_deviation_or_one(check):
+    check(preparation.scaler_stats, [(1, HOURS, 0, 8, 3.5, 1.5)], only=HOURS, computers=COHORTS)
+    check(preparation.scaler_stats, [(1, "cost", 1, 8, 12000.0, 1.0)], only="cost")
+
+
+def test_copies_inside_a_test_fold_are_no_leak(check):
+    computers = table("computer_id cost", (1, 5.0), (2, 5.0), (3, 6.0), (9, 6.0), **VALID_RECORD)
+    check(preparation.holdout_leakage_check, [("r", 4, 1, 1, 0.25, False)], computers=computers, holdout_scores=SCORES)
+
+
+def test_tied_runs_share_a_rank_and_leave_a_gap(check):
+    entries = [("a", 1, 0.5, 1, 1, 0.0), ("b", 2, 0.5, 1, 1, 0.0), ("c", 2, 0.2, 3, 2, 0.3)]
+    runs = [(run, cycle, {"avg_precision": precision}) for run, cycle, precision, *_ in entries]
+    check(
+        experiments.model_leaderboard,
+        [(run, 1, cycle, FOREST, *figures) for run, cycle, *figures in entries],
+        training_runs=table("run_id cycle_id metrics", *runs, fleet_id=1, model_name=FOREST, run_status="FINISHED"),
+    )
+
+
+def test_the_last_value_of_a_setting_and_only_finite_metrics_are_logged(check):
+    settings = table("param_name param_value", ("depth", "3"), (None, "4"), ("depth", "5"))
+    runs = table("run_id params metrics", ("r", settings, {"roc_auc": math.nan, "f1": 0.25}))
+    expected = [("r", "param", "depth", "5", None), ("r", "metric", "f1", None, 0.25)]
+    check(experiments.run_log, expected, training_runs=runs)
+
+
+def test_the_decision_is_taken_before_rounding(check):
+    versions = table("registry_version registered_at", (3, day(1)), fleet_id=1, model_name=FOREST)
+    expected = [(1, True, 0.9, None), (2, False, 0.0312, "RandomForest v3"), (3, False, 0.5, "RandomForest v3")]
+    check(serving.score_responses, expected, served_predictions=PREDICTIONS, model_versions=versions)
+
+
+def test_a_computer_ranks_by_its_latest_score(check):
+    check(serving.top_risk_computers, [(1, 1, 11, 3, 0.49996), (1, 2, 10, 2, 0.03125)], served_predictions=PREDICTIONS)
+
+
+def test_an_example_never_looks_ahead_and_takes_the_last_correction(check):
+    expected = [(2, 10, 1, *RECORD, 1), (4, 10, 2, *RECORD, 1)]
+    check(feedback.point_in_time_training_set, expected, served_predictions=PREDICTIONS, label_reports=REPORTS)
+
+
+def test_a_report_pairs_with_the_predictions_of_the_seven_days_before_it(check):
+    expected = [(date(2025, 3, 3), 1, 1, 0, 0, 2 / 3), (date(2025, 3, 4), 0, 0, 1, 0, 0.0)]
+    check(stream_live_confusion, expected, served_predictions=PREDICTIONS, label_reports=REPORTS)
+
+
+def test_a_prediction_beats_a_labelled_record_of_the_same_time(check):
+    computers = table("computer_id recorded_at", (10, day(1)), (11, day(3)), **VALID_RECORD)
+    expected = [(10, day(1), 2, *RECORD), (11, day(3), None, *RECORD)]
+    check(stream_feature_store, expected, served_predictions=PREDICTIONS, computers=computers)
+
+
+def test_the_first_fault_of_a_request_names_its_outcome(check):
+    calls = [
+        ("/health", None, "not_scoring", None, None),
+        ("/predict", "{} x", "bad_json", None, None),
+        ("/predict", "[]", "wrong_shape", None, None),
+        ("/predict/batch", json.dumps([VALID_RECORD, 3]), "invalid_record", 2, 1),
+        ("/predict/batch", "[]", "accepted", 0, 0),
+    ]
+    sent = table("request_id endpoint request_body", *((number, *call[:2]) for number, call in enumerate(calls)))
+    check(serving.request_admission, [(number, *call[2:]) for number, call in enumerate(calls)], score_requests=sent)
+
+
+def test_only_lines_that_load_count_as_added_rows(check):
+    files = {"original": [HEADER, "1,2,3,1,1,1,4", " ", "1,2"], "augmented": [HEADER, *["1,2,3,0,1,1,4"] * 2, ",,,,,,"]}
+    lines = ((kind, number, line) for kind in files for number, line in enumerate(files[kind], 1))
+    expected = [(1, "original", 2, 1, 1, 1.0, None), (1, "augmented", 3, 3, 0, 0.0, 2)]
+    delivered = table("file_kind line_no line_text", *lines, delivery_id=1)
+    check(ingestion.usage_file_summary, expected, usage_file_lines=delivered)
+
+
+def test_a_null_code_is_not_an_unknown_one(check):
+    check(
+        quality.decode_categories,
+        [(1, None, None, 2, "Acme", False), (2, 2, None, 2, "Acme", True)],
+        computers=table("computer_id primary_usage", (1, None), (2, 2), brand=2),
+        category_labels=table("feature code label_text", ("brand", 2, "Acme")),
+    )
