@@ -91,8 +91,8 @@ def find_personal_data(
 
 
 def _scan(texts: pa.Array) -> dict[str, list]:
-    promising = pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, None)
-    return {"mentions": [find_mentions(text) if text else [] for text in promising.to_pylist()]}
+    promising = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    return {"mentions": [find_mentions(text.as_py()) if may_hold else [] for text, may_hold in zip(texts, promising)]}
 
 
 def _score_patterns(edges: DataFrame, trusted: DataFrame) -> DataFrame:

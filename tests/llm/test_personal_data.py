@@ -80,6 +80,12 @@ def test_odd_rows_keep_their_spans_of_known_form(spark, as_if_large):
     assert bag((row.doc_id, *map(tuple, row.spans)) for row in found) == bag((n, *plain_spans(t)) for n, t in rows)
 
 
+def test_texts_in_a_later_slice_of_a_batch_keep_their_own_spans(spark):
+    rows = list(enumerate(["a@example.com", "filler " * 400_000, "write to b@example.com", "none", "at 10.0.0.1"]))
+    found = find_personal_data(documents(spark, rows).repartition(1)).documents.collect()
+    assert {row.doc_id: row.spans for row in found} == {number: plain_spans(text) for number, text in rows}
+
+
 def test_an_empty_table_has_no_findings(spark):
     findings = find_personal_data(documents(spark, []))
     assert findings.documents.collect() == findings.patterns.collect() == []
