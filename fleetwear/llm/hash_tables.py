@@ -1,12 +1,16 @@
 """Tables from 64-bit hashes to rows of counts, summed by Spark and memory-mapped by its workers.
 
 A table is cut into equal ranges of hashes. The task that sums a range writes it as one file: the
-sorted hashes, the distinct rows of counts, and for each hash the number of its row. Most hashes
-share a few small rows, so an entry takes nine or ten bytes. Only the list of files leaves the cluster.
+sorted hashes, the distinct rows of counts, and for each hash the number of its row. Only the list of
+files leaves the cluster.
+
+The leading bits of sorted hashes are told by a small directory, and the next 32 are stored. An entry
+so takes six or seven bytes, and about three look-ups in a billion meet another hash's entry.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,6 +25,8 @@ from fleetwear.llm.files import create_file, mounted_path
 Entries = tuple[np.ndarray, np.ndarray]
 
 _ENTRIES_BETWEEN_MERGES = 1_000_000
+_ENTRIES_PER_BUCKET = 16
+_FILES_KEPT_MAPPED = 256
 
 
 class Shard(NamedTuple):
@@ -31,32 +37,60 @@ class Shard(NamedTuple):
     distinct_rows: int
 
 
+class _Arrays(NamedTuple):
+    """A shard's content, in the order of its file."""
+
+    rows: np.ndarray
+    directory: np.ndarray
+    remainders: np.ndarray
+    row_numbers: np.ndarray
+
+    def find(self, bucket: np.ndarray, remainder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are there, and the row numbers of these. All buckets are bisected at once."""
+        place, end = self.directory[bucket].astype(np.intp), self.directory[bucket + 1]
+        for bit in reversed(range(int((end - place).max()).bit_length())):
+            probe = place + (2**bit - 1)
+            place += ((probe < end) & (self.remainders.take(probe, mode="clip") < remainder)) * 2**bit
+        found = (place < end) & (self.remainders.take(place, mode="clip") == remainder)
+        return np.flatnonzero(found), self.row_numbers[place[found]]
+
+
 @dataclass(frozen=True)
 class HashTable:
     """A stored table with ``width`` counts per hash. A range without entries has no shard."""
 
     shards: dict[int, Shard]
-    ranges: int
+    range_starts: np.ndarray
     width: int
 
     def look_up(self, hashes: np.ndarray, width: int | None = None) -> np.ndarray:
         """The first ``width`` counts of each hash, zero for an unknown one. Files are read in ascending order."""
         wanted, places = np.unique(hashes, return_inverse=True)
         counts = np.zeros((len(wanted), min(width or self.width, self.width)))
-        for number, part in _by_range(wanted, self.ranges):
-            if number in self.shards:
-                stored, rows, row_numbers = self._mapped(self.shards[number])
-                nearest = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-                found = stored[nearest] == wanted[part]
-                counts[part][found] = rows[row_numbers[nearest[found]], : counts.shape[1]]
+        for number, part in _by_range(wanted, self.range_starts):
+            if shard := self.shards.get(number):
+                arrays = self._mapped.get(shard) or self._map(shard)
+                found, row_numbers = arrays.find(*_keys(wanted[part], len(self.range_starts), shard.entries))
+                counts[part.start + found] = arrays.rows.take(row_numbers, axis=0)[:, : counts.shape[1]]
         return counts.take(places, axis=0)
 
-    def _mapped(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @cached_property
+    def _mapped(self) -> dict[Shard, _Arrays]:
+        return {}
+
+    def _map(self, shard: Shard) -> _Arrays:
         path = mounted_path(shard.address) or SparkFiles.get(shard.address.rpartition("/")[2])
-        sizes = [8 * shard.entries, 8 * shard.distinct_rows * self.width]
-        hashes, rows, numbers = np.split(np.asarray(np.memmap(path, mode="r")), np.cumsum(sizes))
-        number_type = np.min_scalar_type(shard.distinct_rows - 1)
-        return hashes.view(np.uint64), rows.view(np.int64).reshape(-1, self.width), numbers.view(number_type)
+        sizes = [8 * shard.distinct_rows * self.width, 4 * (2 ** _directory_bits(shard.entries) + 1), 4 * shard.entries]
+        rows, directory, remainders, numbers = np.split(np.asarray(np.memmap(path, mode="r")), np.cumsum(sizes))
+        arrays = _Arrays(
+            rows.view(np.int64).reshape(-1, self.width),
+            directory.view(np.uint32),
+            remainders.view(np.uint32),
+            numbers.view(np.min_scalar_type(shard.distinct_rows - 1)),
+        )
+        if len(self._mapped) < _FILES_KEPT_MAPPED:
+            self._mapped[shard] = arrays
+        return arrays
 
 
 def sum_into_table(
@@ -74,12 +108,13 @@ def sum_into_table(
     so a very frequent hash costs no more than a rare one. Also returns the total of what
     ``summarise`` says about each shard's counts.
     """
+    range_starts = np.array([-(-number * 2**64 // ranges) for number in range(ranges)], np.uint64)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entries in entries_of(batch):
                 hashes, counts = _sum_by_hash([entries])
-                parts = dict(_by_range(hashes, ranges))
+                parts = dict(_by_range(hashes, range_starts))
                 packed = [_pack(hashes[part], counts[part]) for part in parts.values()]
                 yield pa.record_batch({"number": pa.array(parts, pa.int32()), "packed": pa.array(packed, pa.binary())})
 
@@ -87,10 +122,10 @@ def sum_into_table(
         parts = (_unpack(packed.as_py(), width) for batch in batches for packed in batch["packed"])
         hashes, sums = _merge(parts)
         counts = np.rint(sums).astype(np.int64)
-        shard = _write(hashes, counts, folder)
+        shard = _write(hashes, counts, ranges, folder)
         yield pa.RecordBatch.from_pylist([{"number": key[0].as_py(), **shard._asdict(), "summary": summarise(counts)}])
 
-    dealt = rows.mapInArrow(deal, "number int, packed binary").repartition(ranges, "number").groupBy("number")
+    dealt = rows.mapInArrow(deal, "number int, packed binary").repartitionById(ranges, "number").groupBy("number")
     schema = "number long, address string, entries long, distinct_rows long, summary array<long>"
     listing = dealt.applyInArrow(store, schema).rdd
     written = listing.collect()
@@ -101,14 +136,23 @@ def sum_into_table(
             rows.sparkSession.sparkContext.addFile(row.address)
     shards = {row.number: Shard(row.address, row.entries, row.distinct_rows) for row in written}
     summary = sum((np.array(row.summary) for row in written), summarise(np.zeros((0, width), np.int64)))
-    return HashTable(shards, ranges, width), summary
+    return HashTable(shards, range_starts, width), summary
 
 
-def _by_range(hashes: np.ndarray, ranges: int) -> Iterator[tuple[int, slice]]:
+def _by_range(hashes: np.ndarray, range_starts: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The number of each range that holds some of the sorted hashes, and where these lie."""
-    numbers = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    for start, stop in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(hashes)]):
-        yield int(numbers[start]), slice(start, stop)
+    bounds = pairwise([*np.searchsorted(hashes, range_starts).tolist(), len(hashes)])
+    return ((number, slice(start, stop)) for number, (start, stop) in enumerate(bounds) if start < stop)
+
+
+def _directory_bits(entries: int) -> int:
+    return (entries // _ENTRIES_PER_BUCKET).bit_length()
+
+
+def _keys(hashes: np.ndarray, ranges: int, entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and remainder of hashes of one range. The product wraps around to their place within it."""
+    leading = hashes * np.uint64(ranges) >> np.uint64(32 - _directory_bits(entries))
+    return (leading >> np.uint64(32)).astype(np.intp), leading.astype(np.uint32)
 
 
 def _sum_by_hash(parts: list[Entries]) -> Entries:
@@ -142,13 +186,17 @@ def _unpack(packed: bytes, width: int) -> Entries:
     return np.cumsum(planes.reshape(8, -1).T.copy().view(np.uint64)), counts.view(np.float32).reshape(-1, width)
 
 
-def _write(hashes: np.ndarray, counts: np.ndarray, folder: str) -> Shard:
+def _write(hashes: np.ndarray, counts: np.ndarray, ranges: int, folder: str) -> Shard:
     content = pa.py_buffer(np.ascontiguousarray(counts))
     coded = pa.Array.from_buffers(pa.binary(8 * counts.shape[1]), len(counts), [None, content]).dictionary_encode()
-    distinct_rows = len(coded.dictionary)
+    buckets, remainders = _keys(hashes, ranges, len(hashes))
+    arrays = _Arrays(
+        np.frombuffer(b"".join(coded.dictionary.to_pylist()), np.int64),
+        np.searchsorted(buckets, np.arange(2 ** _directory_bits(len(hashes)) + 1)).astype(np.uint32),
+        remainders,
+        coded.indices.to_numpy().astype(np.min_scalar_type(len(coded.dictionary) - 1)),
+    )
     address, file = create_file(folder, ".counts")
     with file:
-        file.write(hashes)
-        file.write(b"".join(coded.dictionary.to_pylist()))
-        file.write(coded.indices.to_numpy().astype(np.min_scalar_type(distinct_rows - 1)))
-    return Shard(address, len(hashes), distinct_rows)
+        file.writelines(arrays)
+    return Shard(address, len(hashes), len(coded.dictionary))

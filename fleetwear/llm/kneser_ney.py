@@ -28,7 +28,8 @@ from fleetwear.session import shuffle_partitions
 # The highest order has only the first, which also stands for the second.
 OCCURRENCES, ADJUSTED, TOTAL, ONCE, TWICE, MORE = range(6)
 
-_START, _END = np.uint64(1), np.uint64(2)
+# No word has a space, so none is taken for a mark.
+_START, _END = hash_strings(pa.array(["start of text", "end of text"]))
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _COUNTING_SLICE_BYTES = 6 * 2**20
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
