@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 
 from fleetwear.llm.frames import labelled_sample, unused_name
 from fleetwear.llm.monotone_trees import sigmoid
-from fleetwear.llm.text import WORD, Words, hash_strings, per_text, slices
+from fleetwear.llm.text import WORD, Words, chain_hash, hash_strings, per_text, slices
 from fleetwear.session import checkpoint
 
 UNLABELLED = 2
 
 _STEM_CHARACTERS = 5
+_SHINGLE_WORDS = 5
 _PUNCTUATION = string.punctuation + "“”„‘’«»¡¿…"
 # A term scores its log-odds less this many standard errors, and enters the lexicon if that exceeds the floor.
 _STANDARD_ERRORS = 2.0
-_MIN_LOG_ODDS = 0.5
+_MIN_LOG_ODDS = 1.0
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
 
@@ -112,9 +113,10 @@ def fit_toxicity_model(
 
     At most ``max_training_rows`` labelled documents are used, and the ``max_terms`` most telling terms
     are kept. ``prior`` is the number of made-up documents per term, shared between the classes by their
-    sizes. Null and contradictory labels are ignored. Without toxic examples nothing is called toxic.
+    sizes. Copies of a text count once. Null and contradictory labels are ignored. Without toxic examples
+    nothing is called toxic.
     """
-    examples = labelled_sample(docs, labels, max_training_rows)
+    examples = _without_copies(labelled_sample(docs, labels, max_training_rows))
     lexicon = _fit_lexicon(examples, max_terms, prior, penalty)
     scans = checkpoint(examples.select("label", per_text(lexicon.segments, _SEGMENTS)("text", "label").alias("scan")))
     law = _fit_law(scans.where("label = 0"))
@@ -180,6 +182,23 @@ def _term_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(plain).view(np.int64), ~hash_strings(stems).view(np.int64)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One document per label and least shingle hash. Near copies of a toxic text would taint all its words."""
+
+    def least_shingle(texts: pa.Array) -> dict[str, np.ndarray]:
+        words = Words.of(texts)
+        shingles = hashes = hash_strings(words.distinct)[words.codes]
+        for _ in range(_SHINGLE_WORDS - 1):
+            shingles = chain_hash(np.where(np.diff(words.owner, prepend=-1), 0, np.roll(shingles, 1)), hashes)
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, words.owner, shingles.view(np.int64))
+        return {"least": least}
+
+    signed = examples.select("doc_id", "label", per_text(least_shingle, "least long")("text").least.alias("least"))
+    chosen = checkpoint(signed.groupBy("label", "least").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    return examples.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice of documents and term: how many clean and how many toxic ones hold it."""
     for batch in batches:

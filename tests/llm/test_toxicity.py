@@ -64,6 +64,14 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert long.passages[0].p_value > short.passages[0].p_value
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark, rows):
+    harmless = " ".join(f"{number}rare" for number in range(200))
+    copies = [(1000 + number, f"{harmless} zork copy{number}") for number in range(40)]
+    known = [(number, int(number >= 1000 or number % 6 == 0)) for number, _ in rows + copies]
+    learned = fit_toxicity_model(documents(spark, rows + copies), labels(spark, known))
+    assert score_toxicity(documents(spark, [(1, harmless)]), learned).first().score < 0.5
+
+
 def test_odd_rows_get_the_lowest_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and len({row.score for row in scored}) == 1
