@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetwear.session import is_small, source_bytes
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -11,5 +13,11 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a corpus table against its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a corpus table against its declared schema.
+
+    Text is costly per byte, so a lone file that one task would scan is first spread over the cores.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if is_small(rows) or source_bytes(rows) > spark._jconf.filesMaxPartitionBytes() or len(rows.inputFiles()) > 1:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
