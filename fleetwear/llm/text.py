@@ -29,6 +29,8 @@ def slices(texts: pa.Array, *others: pa.Array, size: int = _SLICE_BYTES) -> Iter
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(texts)]):
         yield tuple(column[start:stop] for column in (texts, *others))
+        # A worker outlives its tasks, and Arrow's allocator would hold on to the most that any has used.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(measure: Callable[..., Mapping[str, Any]], schema: str, size: int = _SLICE_BYTES) -> Callable[..., Column]:

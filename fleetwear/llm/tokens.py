@@ -1,5 +1,6 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -17,7 +18,7 @@ from fleetwear.llm.text import Words, slices
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 5 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 # Words whose capitals cannot be part of an accented letter or of a special token.
@@ -42,6 +43,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
