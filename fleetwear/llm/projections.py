@@ -5,6 +5,9 @@ of each label by that code, and compares each with a window of its successors. C
 start of the code in some pass. The verified pairs of all passes are united into components. The passes
 move only codes and short sketches; a vector follows if its window holds a plausible partner.
 
+The first bits of the code cut the order into stretches of a few windows, each sorted by one task. Only a
+stretch that a dense cluster overfills is ranked across tasks and cut into overlapping blocks.
+
 A window cannot hold all partners of a vector in a large group, so links are then counted exactly within
 each component. Those of its vectors that lie within half the linking angle of its centre are all linked
 with each other and need no comparison. Only the others are compared, in tiles of bounded size.
@@ -25,7 +28,7 @@ from pyspark.sql.types import StructType
 from fleetwear.llm.components import LINKS, Clusters, connected_components
 from fleetwear.operators.ordered import running_count, scan_groups
 from fleetwear.schema import SEED
-from fleetwear.session import checkpoint
+from fleetwear.session import broadcast_limit, checkpoint
 
 _CODE_BITS = 48
 _SKETCH_BITS = 256
@@ -33,6 +36,8 @@ _SKETCH_BITS = 256
 _SKETCH_TOLERANCE = 6
 _WINDOWS_PER_BLOCK = 8
 _ROUNDING_MARGIN = 1e-9
+_STRETCH = ["sweep", "family", "stretch"]
+_BYTES_PER_STRETCH = 64
 
 
 def embedding_groups(
@@ -69,10 +74,12 @@ def embedding_groups(
         )
     )
     largest = points.groupBy("family").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, window, threshold, recall)
-    components = connected_components(_window_links(points, passes, window, threshold, seed))
+    codes = _codes(points, passes_needed(largest, window, threshold, recall), seed)
+    places = checkpoint(_screen(_in_blocks(codes, largest, window), window, threshold))
+    candidates = checkpoint(points.join(places, "node", "left_semi"))
+    components = connected_components(_verify(places, candidates, window, threshold))
     found = points.select("digest", "node", "copies").join(
-        _count_links(points, components, threshold, tile_rows), "digest", "left"
+        _count_links(candidates, components, threshold, tile_rows), "digest", "left"
     )
     grouped = rows.join(found, "digest", "left").select(
         "vec_id",
@@ -89,8 +96,25 @@ def passes_needed(rows: int, window: int, threshold: float, recall: float) -> in
     return 1 if meeting == 1 else math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
-def _window_links(points: DataFrame, passes: int, window: int, threshold: float, seed: int) -> DataFrame:
-    """Links that connect the pairs which meet in a window and reach the threshold."""
+def _in_blocks(codes: DataFrame, largest: int, window: int) -> DataFrame:
+    """Add each code's ``stretch`` of the order and its ``block`` there, for labels of up to ``largest`` points."""
+    size = _WINDOWS_PER_BLOCK * window
+    bits = math.ceil(math.log2(max(largest / size, 1)))
+    codes = codes.withColumn("stretch", F.shiftright("code", _CODE_BITS - bits))
+    crowded = checkpoint(codes.groupBy(*_STRETCH).count().where(F.col("count") > 2 * size).drop("count"))
+    if not (stretches := crowded.count()):
+        return codes.withColumn("block", F.lit(0))
+    if stretches * _BYTES_PER_STRETCH <= broadcast_limit(codes.sparkSession):
+        crowded = F.broadcast(crowded)
+    overfull, ordinary = (codes.join(crowded, _STRETCH, how) for how in ("left_semi", "left_anti"))
+    ranked = scan_groups(overfull, _STRETCH, ["code", "node"], {"rank": running_count()})
+    # The first window of a block also closes the block before it.
+    numbers = F.explode(F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})"))
+    return ranked.withColumn("block", numbers).drop("rank").unionByName(ordinary.withColumn("block", F.lit(0)))
+
+
+def _screen(blocks: DataFrame, window: int, threshold: float) -> DataFrame:
+    """The points whose sketch is close to another in their window, each with its ``rank`` in its block."""
     differing = _SKETCH_BITS * math.acos(threshold) / math.pi
     most_differing = differing + _SKETCH_TOLERANCE * math.sqrt(differing + 1)
 
@@ -99,11 +123,19 @@ def _window_links(points: DataFrame, passes: int, window: int, threshold: float,
         return sum(counts, np.uint16(0)) <= most_differing
 
     def screen(block: pa.Table) -> pa.Table:
-        block, is_candidate = block.sort_by("rank"), np.zeros(len(block), bool)
+        block, is_candidate = block.sort_by([("code", "ascending"), ("node", "ascending")]), np.zeros(len(block), bool)
         sketches = pc.list_flatten(block["sketch"]).to_numpy().view(np.uint64).reshape(len(block), -1)
+        block = block.drop_columns(["sketch", "code"]).append_column("rank", [np.arange(len(block))])
         for first, second in _pairs_in_windows(block, sketches, window, is_plausible):
             is_candidate[first] = is_candidate[second] = True
-        return block.drop_columns("sketch").filter(is_candidate)
+        return block.filter(is_candidate)
+
+    schema = StructType([*blocks.drop("sketch", "code").schema]).add("rank", "long")
+    return blocks.groupBy(*_STRETCH, "block").applyInArrow(screen, schema)
+
+
+def _verify(places: DataFrame, points: DataFrame, window: int, threshold: float) -> DataFrame:
+    """Links that connect the pairs which meet in a window and reach the threshold."""
 
     def verify(block: pa.Table) -> pa.Table:
         block, clusters = block.sort_by("rank"), Clusters(len(block))
@@ -112,14 +144,8 @@ def _window_links(points: DataFrame, passes: int, window: int, threshold: float,
             clusters.link(*pairs)
         return clusters.stars(block["node"].to_numpy())
 
-    ranked = scan_groups(_codes(points, passes, seed), ["sweep", "family"], ["code", "node"], {"rank": running_count()})
-    # The first window of a block also closes the block before it.
-    size, keys = _WINDOWS_PER_BLOCK * window, ("sweep", "family", "block")
-    numbers = F.explode(F.expr(f"sequence(greatest(rank - {window}, 0) div {size}, rank div {size})"))
-    blocks = ranked.drop("code").withColumn("block", numbers)
-    candidates = blocks.groupBy(*keys).applyInArrow(screen, blocks.drop("sketch").schema)
-    with_vectors = candidates.join(points.select("node", "family", "vector"), ["node", "family"])
-    return with_vectors.groupBy(*keys).applyInArrow(verify, LINKS)
+    with_vectors = places.join(points.select("node", "family", "vector"), ["node", "family"])
+    return with_vectors.groupBy(*_STRETCH, "block").applyInArrow(verify, LINKS)
 
 
 def _pairs_in_windows(

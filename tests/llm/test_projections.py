@@ -9,6 +9,7 @@ from fleetwear.llm.projections import embedding_groups, passes_needed
 from fleetwear.llm.tables import SCHEMAS
 from fleetwear.sources.tables import local_table
 from tests.llm.corpus import bag, smallest_reachable, with_clashing_columns
+from tests.support import configured
 
 
 def vectors(spark, rows):
@@ -28,7 +29,8 @@ def plain_groups(matrix: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return [(row, linked[row].sum() - 1, smallest, row == smallest) for row, smallest in components.items()]
 
 
-def test_groups_far_larger_than_the_window_have_all_their_links(spark):
+@pytest.mark.parametrize("window", [6, 16])
+def test_groups_far_larger_than_the_window_have_all_their_links(spark, window):
     draw = np.random.default_rng(1)
     lone = list(draw.normal(size=(200, 24)))
     tight = [turned(draw, lone[0], 0.995) for _ in range(120)]
@@ -39,7 +41,17 @@ def test_groups_far_larger_than_the_window_have_all_their_links(spark):
     matrix = draw.permutation(np.float32(lone + tight + loose + chain + tight[:5] * 8 + loose[:3] * 2))
     labels = (np.arange(len(matrix)) % 9 == 0).astype(int)
     rows = zip(range(len(matrix)), matrix.tolist(), labels.tolist())
-    assert bag(embedding_groups(vectors(spark, rows), window=16, tile_rows=30)) == bag(plain_groups(matrix, labels))
+    assert bag(embedding_groups(vectors(spark, rows), window=window, tile_rows=30)) == bag(plain_groups(matrix, labels))
+
+
+def test_a_cluster_that_overfills_its_stretch_stays_one_group_without_broadcasts(spark, as_if_large):
+    draw = np.random.default_rng(3)
+    lone = list(draw.normal(size=(300, 24)))
+    matrix = draw.permutation(np.float32(lone + [turned(draw, lone[0], 0.9999) for _ in range(400)]))
+    rows = [(row, vector, 0) for row, vector in enumerate(matrix.tolist())]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bag(embedding_groups(vectors(spark, rows), window=8, recall=0.9))
+    assert found == bag(plain_groups(matrix, np.zeros(len(matrix))))
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, as_if_large):
