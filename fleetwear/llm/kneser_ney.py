@@ -8,6 +8,7 @@ from the highest down, one pass over the texts each: an occurrence of an n-gram
 holds ``c`` times adds ``1 / c`` to its prefix and its suffix. So no word is ever shuffled, only hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetwear.llm.files import new_folder
 from fleetwear.llm.frames import with_fields
@@ -32,6 +34,7 @@ OCCURRENCES, ADJUSTED, TOTAL, ONCE, TWICE, MORE = range(6)
 _START, _END = hash_strings(pa.array(["start of text", "end of text"]))
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _COUNTING_SLICE_BYTES = 6 * 2**20
+_TEXT_BYTES_PER_SHARD = 64 * 2**20
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
 
 
@@ -92,13 +95,13 @@ def fit_language_model(
 
     The tables go to a new folder in ``output_dir``, or else in the cluster's shared folder. Workers map
     them in place if that is mounted; from a remote store, Spark copies them to each executor. Each has
-    ``shards`` files, by default one per shuffle partition, and a task has to hold one file's entries.
+    ``shards`` files, and a task has to hold one file's entries. By default there is one per 64 MiB of text,
+    and at least one per shuffle partition.
 
     A null or empty text adds an end mark. Repeated rows count each time, and other columns are not
     read. A model of no texts knows no token and gives each the probability 1 of being unknown.
     """
-    spark = docs.sparkSession
-    storage = {"ranges": shards or shuffle_partitions(spark), "folder": new_folder(spark, "ngrams", output_dir)}
+    storage = {"ranges": shards or _shards_for(docs), "folder": new_folder(docs.sparkSession, "ngrams", output_dir)}
     orders, above = [], None
     for length in range(order, 0, -1):
         entries = partial(_entries, length=length, above=above)
@@ -159,6 +162,11 @@ class _Tokens:
         return np.add.reduceat(np.where(self.hashes == _START, 0, values), self.starts)
 
 
+def _shards_for(docs: DataFrame) -> int:
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD), shuffle_partitions(docs.sparkSession))
+
+
 def _adjusted(counts: np.ndarray) -> np.ndarray:
     return counts[:, min(ADJUSTED, counts.shape[1] - 1)]
 

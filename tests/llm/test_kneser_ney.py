@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from fleetwear.llm import hash_tables
+from fleetwear.llm import hash_tables, kneser_ney
 from fleetwear.llm.files import mounted_path
 from fleetwear.llm.kneser_ney import fit_language_model, score_texts
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
@@ -94,6 +94,13 @@ def test_tables_in_a_remote_store_are_mapped_from_the_copies_that_spark_distribu
     assert score_texts(docs, moved).collect() == score_texts(docs, model).collect()
 
 
+def test_more_text_makes_more_shards_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_TEXT_BYTES_PER_SHARD", 1000)
+    docs = documents(spark, [(number, f"{number:010}") for number in range(2000)])
+    shards = fit_language_model(docs, order=1).orders[0].table.shards.values()
+    assert len(shards) == 20 and max(shard.entries for shard in shards) < 150
+
+
 def test_parts_are_merged_as_they_come(monkeypatch):
     monkeypatch.setattr(hash_tables, "_ENTRIES_BETWEEN_MERGES", 3)
     hashes, sums = hash_tables._merge((np.uint64([0, part, 2**64 - 1]), np.ones((3, 1))) for part in range(1, 9))
