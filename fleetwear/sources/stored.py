@@ -30,17 +30,23 @@ class AppendTable:
         numbers = sorted(int(marker.split("/")[-2].removeprefix(f"{_COMMIT}=")) for marker in markers)
         return [number for number in numbers if before is None or number < before]
 
+    def last_commit(self, before: int | None = None) -> int | None:
+        """The number of the latest finished commit, if any. A stream finds its own without listing the folder."""
+        if before is not None and self._is_finished(before - 1):
+            return before - 1
+        return max(self.commits(before), default=None)
+
     def write(self, rows: DataFrame, commit: int | None = None) -> None:
         """Store the rows as the next commit, or as a given one unless that is already finished."""
-        finished = self.commits()
-        if commit is None:
-            commit = max(finished, default=-1) + 1
-        if commit in finished:
+        if commit is not None and self._is_finished(commit):
             return
-        if not finished:
+        last = self.last_commit(commit)
+        if commit is None:
+            commit = 0 if last is None else last + 1
+        if last is None:
             self.workspace.write_json(f"{self.name}/_schema.json", rows.schema.jsonValue())
         (
-            self._content(rows, commit, finished)
+            self._content(rows, commit, last)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -55,9 +61,12 @@ class AppendTable:
         """The rows that one commit stored."""
         return self._scan([commit]).drop(_COMMIT)
 
-    def _content(self, rows: DataFrame, commit: int, finished: list[int]) -> DataFrame:
+    def _content(self, rows: DataFrame, commit: int, last: int | None) -> DataFrame:
         return rows
 
+    def _is_finished(self, commit: int) -> bool:
+        return self.workspace.exists(f"{self.name}/{_COMMIT}={commit}/_SUCCESS")
+
     def _folder(self, commit: int) -> str:
         return self.workspace.path(f"{self.name}/{_COMMIT}={commit}")
 
@@ -108,27 +117,28 @@ class UpsertTable(AppendTable):
         self.snapshot_every = snapshot_every
 
     def read(self, before: int | None = None) -> DataFrame:
-        commits = self._since_snapshot(self.commits(before))
+        commits = self._since_snapshot(self.last_commit(before))
         rows = self._scan(commits)
         return rows.drop(_COMMIT) if len(commits) == 1 else self._resolved(rows)
 
     def superseded(self) -> list[str]:
         """The folders that reads no longer need, for a retention policy to expire."""
         commits = self.commits()
-        needed = self._since_snapshot(commits)
-        return [self._folder(commit) for commit in commits if commit not in needed]
+        return [self._folder(commit) for commit in commits if not self._same_snapshot(commit, commits[-1])]
 
-    def _content(self, rows: DataFrame, commit: int, finished: list[int]) -> DataFrame:
-        if not finished or self._same_snapshot(commit, finished[-1]):
+    def _content(self, rows: DataFrame, commit: int, last: int | None) -> DataFrame:
+        if last is None or self._same_snapshot(commit, last):
             return rows
-        earlier = self._scan(self._since_snapshot(finished))
+        earlier = self._scan(self._since_snapshot(last))
         return self._resolved(rows.withColumn(_COMMIT, F.lit(commit)).unionByName(earlier))
 
     def _same_snapshot(self, one: int, other: int) -> bool:
         return one // self.snapshot_every == other // self.snapshot_every
 
-    def _since_snapshot(self, commits: list[int]) -> list[int]:
-        return [commit for commit in commits if self._same_snapshot(commit, commits[-1])]
+    def _since_snapshot(self, last: int | None) -> list[int]:
+        if last is None:
+            return []
+        return list(filter(self._is_finished, range(last - last % self.snapshot_every, last + 1)))
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest_by, _COMMIT]))

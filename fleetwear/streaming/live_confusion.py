@@ -29,11 +29,11 @@ def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str |
 
     def update(batch: DataFrame, commit: int) -> None:
         events = batch.withColumn("is_new", F.lit(True))
-        if log.commits(before=commit):
+        if log.last_commit(before=commit) is not None:
             earlier = _within_reach(log.read(before=commit), batch)
             events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
         counts = _completed_pairs(events)
-        if daily.commits(before=commit):
+        if daily.last_commit(before=commit) is not None:
             counts = counts.unionByName(daily.read(before=commit).drop("f1"))
         daily.write(_per_day(counts), commit)
         log.write(batch, commit)

@@ -65,3 +65,12 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, workspace):
         expected |= {row[0]: row for row in rows if row[1] >= expected.get(row[0], row)[1]}
         assert sorted(table.read().collect()) == sorted(expected.values())
     assert len(table.superseded()) == 4
+
+
+def test_consecutive_commits_are_written_and_read_without_listing_the_earlier_ones(spark, workspace, monkeypatch):
+    table = UpsertTable(workspace, "table", ["key"], snapshot_every=3)
+    table.write(entries(spark, (1, 1, "a")), commit=1)
+    monkeypatch.setattr(Workspace, "find", Mock(side_effect=AssertionError("The folder was listed.")))
+    for commit in (2, 3, 4, 4):
+        table.write(entries(spark, (commit, 1, "a")), commit)
+    assert sorted(row.key for row in table.read(before=5).collect()) == [1, 2, 3, 4]
