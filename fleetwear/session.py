@@ -25,6 +25,10 @@ _DEFAULTS = {
     "concurrentJobs": "8",
 }
 
+# Boosting runs thousands of short jobs, each of which allocates a whole block for every broadcast. In a
+# single JVM, smaller blocks and a collector made for throughput leave more time for the work.
+_LOCAL_SETTINGS = {"spark.broadcast.blockSize": "256k", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
 _folder_lock = threading.Lock()
 
 
@@ -41,6 +45,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
+    if master and _is_local(master):
+        recommended |= _LOCAL_SETTINGS
     builder = SparkSession.builder.appName("fleetwear").config(map=recommended | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -65,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         folder = spark.conf.get(SHARED_FOLDER_KEY, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"Set {SHARED_FOLDER_KEY} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="fleetwear-")
         if not context.getCheckpointDir():
@@ -110,3 +116,7 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time and return their results in order."""
     return concurrently(spark, operator.call, steps)
+
+
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
