@@ -8,6 +8,7 @@ import pytest
 
 from fleetwear.plans import drift, evaluation, experiments, feedback, ingestion, preparation, quality, serving
 from fleetwear.schema import BOOSTED_TREES, FOREST, HOURS, TARGET
+from fleetwear.streaming import monitors, scoring
 from fleetwear.streaming.feature_store import stream_feature_store
 from fleetwear.streaming.live_confusion import stream_live_confusion
 from tests.awkward_tables import HEADER, VALID_RECORD
@@ -53,6 +54,14 @@ TRIALS = table(
     (3, "COMPLETE", 0.4, day(9), day(8)),
     cycle_id=7,
 )
+RUNS = table(
+    "run_id cycle_id model_name started_at metrics",
+    ("a", 7, BOOSTED_TREES, day(0), {"roc_auc": math.nan, "avg_precision": 0.5, "f1": 0.25}),
+    ("b", 7, FOREST, day(0), {"avg_precision": 0.5, "f1": 0.25}),
+    ("c", 8, BOOSTED_TREES, day(1), {"avg_precision": 0.2, "f1": 0.25}),
+    fleet_id=1,
+    run_status="FINISHED",
+)
 COHORTS = table(
     f"cohort {HOURS} brand {TARGET}",
     *[("reference", 1.0, 1, 1), ("reference", 2.0, 1, 0), ("reference", 3.0, 2, 0), ("reference", 4.0, 2, 0)],
@@ -312,3 +321,187 @@ def test_a_null_code_is_not_an_unknown_one(check):
         computers=table("computer_id primary_usage", (1, None), (2, 2), brand=2),
         category_labels=table("feature code label_text", ("brand", 2, "Acme")),
     )
+
+
+def test_both_cohorts_are_counted_in_the_same_bins(check):
+    expected = [(HOURS, 0, 3, 1, 0.75, 0.25), (HOURS, 1, 1, 2, 0.25, 0.5), (HOURS, 2, 0, 1, 0.0, 0.25)]
+    check(drift.drift_histograms, expected, only=HOURS, computers=COHORTS)
+
+
+def test_divergences_add_half_a_value_to_every_bin(check):
+    # In ninths, the first three bins go from 3.5, 1.5 and 0.5 to 1.5, 2.5 and 1.5. The others stay at 0.5.
+    kl = (1.5 * math.log(3 / 7) + 2.5 * math.log(5 / 3) + 1.5 * math.log(3)) / 9
+    psi = (2 * math.log(7 / 3) + math.log(5 / 3) + math.log(3)) / 9
+    to_the_mean = [(3.5, 2.5), (1.5, 2), (0.5, 1), (1.5, 2.5), (2.5, 2), (1.5, 1)]
+    js = math.sqrt(sum(share * math.log(share / mean) for share, mean in to_the_mean) / 18)
+    check(drift.binned_divergence_drift, [(HOURS, 4, 4, kl, psi, js)], only=HOURS, computers=COHORTS)
+
+
+def test_three_drifted_columns_of_seven_are_no_drift_of_the_data_set(check):
+    expected = [(HOURS, "wasserstein", 4, 4, 2 / math.sqrt(1.25), True, 3 / 7, False)]
+    check(drift.data_drift_report, expected, only=HOURS, computers=COHORTS)
+
+
+def test_a_fleet_is_compared_with_its_own_computers(check):
+    expected = [(1, HOURS, 8, 3, 16.5, 11.0, True)]
+    check(drift.fleet_serving_drift, expected, only=HOURS, computers=COHORTS, served_predictions=PREDICTIONS)
+
+
+def test_four_rows_are_too_few_to_detect_an_injected_shift(check):
+    check(drift.injected_drift_check, [(HOURS, 4, True, 2.15, 0.75, False, False)], only=HOURS, computers=COHORTS)
+
+
+def test_values_on_the_end_of_a_range_are_counted(check):
+    deviation = math.sqrt(5 / 3)
+    reference = ("reference", HOURS, 4, 2.5, deviation, 1.0, 4.0, 1, 0)
+    current = ("current", HOURS, 4, 4.5, deviation, 3.0, 6.0, 0, 0)
+    check(quality.distribution_params, [reference, current], only=HOURS, computers=COHORTS)
+
+
+def test_the_largest_value_joins_the_last_bin_and_empty_bins_stay(check):
+    counts = dict.fromkeys(range(20), 0) | {0: 1, 4: 1, 8: 2, 12: 2, 16: 1, 19: 1}
+    expected = [(HOURS, place, 1 + place / 4, 1.25 + place / 4, n, n / 8) for place, n in counts.items()]
+    check(quality.numeric_histograms, expected, only=HOURS, computers=COHORTS)
+
+
+def test_risk_has_an_upper_cap_but_no_lower_one(check):
+    cases = [
+        ((1, 12.0, 5000.0, 50.0), (1, 0.07, 2.0, 1.1, 0.154)),
+        ((2, 16.0, 100_000.0, 30.0), (2, 0.11, -1.8, 1.0, -0.198)),
+        ((3, 16.0, -195_000.0, 40.0), (3, 0.11, 10.0, 1.0, 0.85)),
+        ((4, math.nan, 27_500.0, 40.0), (4, None, 1.1, 1.0, None)),
+    ]
+    given, expected = zip(*cases)
+    check(quality.replacement_risk, expected, computers=table(f"computer_id {HOURS} cost user_age", *given))
+
+
+def test_the_training_ranges_are_stricter_than_those_of_serving(check):
+    computers = table(f"computer_id {HOURS} cost {TARGET}", (1, 24.0, 50_000.0, 1), (2, 0.5, -1.0, 2), **VALID_RECORD)
+    expected = [(1, "", "", "clean"), (2, f"{HOURS},cost,{TARGET}", "cost", "quarantine")]
+    check(quality.training_range_quarantine, expected, computers=computers)
+
+
+def test_a_vector_needs_all_features_but_no_target(check):
+    computers = table(f"computer_id cost {TARGET}", (1, 12_000.0, 2), (2, math.inf, 1), **VALID_RECORD)
+    check(preparation.feature_vectors, [(1, list(RECORD), None)], computers=computers)
+
+
+def test_served_records_are_scaled_by_the_labelled_ones(check):
+    expected = [(number, 11.0, 0.0, 0.0, 0.0, 0.25 / math.sqrt(0.4375), 0.0) for number in (1, 2, 3)]
+    check(preparation.scale_served_features, expected, computers=COHORTS, served_predictions=PREDICTIONS)
+
+
+def test_an_equal_computer_is_a_neighbour_and_ties_go_by_id(check):
+    rows = [(1, 0.0, 1), (2, 0.0, 1), (3, 4.0, 1), (4, 0.0, 0), (5, 4.0, 0), (6, 4.0, 0)]
+    expected = [(1, 1, 2, 0.0), (1, 2, 3, 2.0), (2, 1, 1, 0.0), (2, 2, 3, 2.0), (3, 1, 1, 2.0), (3, 2, 2, 2.0)]
+    computers = table(f"computer_id {HOURS} {TARGET}", *rows, **VALID_RECORD)
+    check(preparation.minority_neighbours, expected, computers=computers)
+
+
+def test_empty_score_bins_have_no_rates(check):
+    filled = {2: (1, 0, 0.2, 0.0), 6: (1, 1, 0.6, 0.5), 9: (0, 1, 0.9, 1.0)}
+    expected = [("r", place, *filled.get(place, (0, 0, None, None))) for place in range(10)]
+    check(evaluation.score_histogram, expected, holdout_scores=SCORES)
+
+
+def test_a_pruned_trial_never_wins_and_the_earlier_of_two_equal_ones_does(check):
+    check(experiments.best_trials, [(7, 2, 0.4, *[None] * 9)], tuning_trials=TRIALS)
+
+
+def test_a_trial_that_ends_before_its_start_has_no_duration(check):
+    trials = [
+        (0, 0.2, day(0), day(1), "1 days 00:00:00.000000", "COMPLETE"),
+        (1, 0.9, day(1), day(4), "3 days 00:00:00.000000", "PRUNED"),
+        (2, 0.4, day(2), None, None, "COMPLETE"),
+        (3, 0.4, day(9), day(8), None, "COMPLETE"),
+    ]
+    expected = [(7, *trial, *[None] * 9, state) for *trial, state in trials]
+    check(experiments.trial_history_export, expected, tuning_trials=2 * TRIALS)
+
+
+def test_only_boosted_runs_keep_the_trials_of_their_cycle(check):
+    history = [tuple(trial.values())[1:] for trial in TRIALS]
+    expected = [("a", 7, 4, history, 2, 0.1), ("c", 8, 0, [], None, None)]
+    check(experiments.archive_run_trials, expected, training_runs=RUNS, tuning_trials=2 * TRIALS)
+
+
+def test_the_forest_wins_a_tie(check):
+    tied, alone = (None, 0.5, 0.25), (None, 0.2, 0.25)
+    expected = [
+        (7, FOREST, "b", *tied, [(BOOSTED_TREES, *tied), (FOREST, *tied)]),
+        (8, BOOSTED_TREES, "c", *alone, [(BOOSTED_TREES, *alone)]),
+    ]
+    check(experiments.champion_summaries, expected, training_runs=RUNS)
+
+
+def test_the_newest_version_is_the_champion_although_it_scored_worse(check):
+    versions = table("fleet_id registry_version cycle_id run_id model_name", (1, 4, 6, "old", FOREST))
+    expected = [
+        (1, 4, 6, "old", FOREST, False, False),
+        (1, 5, 7, "b", FOREST, True, False),
+        (1, 6, 8, "c", BOOSTED_TREES, True, True),
+    ]
+    check(experiments.register_champions, expected, training_runs=RUNS, model_versions=versions)
+
+
+def test_a_line_loads_whole_or_not_at_all(check):
+    lines = enumerate([HEADER, ' 1.5 ,"2e3",,1,+2,3,4\r', " ", "1,2,3,1.0,1,1,4", HEADER], 1)
+    malformed = [(1, "original", number, "malformed", *[None] * 7) for number in (4, 5)]
+    check(
+        ingestion.ingest_usage_files,
+        [(1, "original", 2, "ok", 1.5, 2000.0, None, 1, 2, 3, 4.0), *malformed],
+        usage_file_lines=table("line_no line_text", *lines, delivery_id=1, file_kind="original"),
+    )
+
+
+def test_position_alone_tells_the_appended_records(check):
+    files = {"original": [HEADER, " ", "a"], "augmented": [HEADER, "b", "\r", "a"]}
+    lines = ((kind, number, line) for kind in files for number, line in enumerate(files[kind], 1))
+    delivered = table("file_kind line_no line_text", *lines, delivery_id=1)
+    expected = [(1, 1, "reference", 3, "a"), (1, 2, "current", 4, "a")]
+    check(ingestion.appended_cohort_slice, expected, usage_file_lines=delivered)
+
+
+def test_repeated_empty_and_infinite_records_survive_the_export(check):
+    rows = [("current", 0.1, math.inf), ("current", 0.1, math.inf), ("reference", None, None)]
+    expected = [(*row, *[None] * 5) for row in rows]
+    check(ingestion.export_usage_csv, expected, computers=table(f"cohort {HOURS} cost", *rows))
+
+
+def test_a_label_has_to_match_exactly(check):
+    check(
+        serving.encode_form_entries,
+        [(1, None, None, None, 3, 2, None, True), (2, None, None, None, 3, None, None, False)],
+        form_entries=table("entry_id brand_label", (1, "Acme"), (2, "acme"), primary_usage_label="Games"),
+        category_labels=table("feature code label_text", ("brand", 2, "Acme"), ("primary_usage", 3, "Games")),
+    )
+
+
+def test_a_quoted_number_is_valid_and_a_fractional_code_is_not(check):
+    body = json.dumps([VALID_RECORD | {"cost": "12000"}, VALID_RECORD | {HOURS: 25, "brand": 1.5}])
+    expected = [(1, 0, *RECORD, "", True), (1, 1, 25.0, 12_000.0, 50.0, 1.0, 1.5, 48.0, f"{HOURS},brand", False)]
+    sent = 2 * table("request_id endpoint request_body", (1, "/predict/batch", body))
+    check(serving.validate_request_records, expected, score_requests=sent)
+
+
+def test_only_accepted_requests_add_their_records_to_the_hour(check):
+    bodies = [[VALID_RECORD, VALID_RECORD], [VALID_RECORD, {}], []]
+    calls = ((number, day(number / 48), json.dumps(body)) for number, body in enumerate(bodies))
+    sent = 2 * table("request_id received_at request_body", *calls, endpoint="/predict/batch")
+    expected = [(day(0), "/predict/batch", 1, 1, 2), (day(1 / 24), "/predict/batch", 1, 0, 0)]
+    check(scoring.stream_request_rejections, expected, score_requests=sent)
+
+
+def test_a_prediction_lies_in_four_windows_whose_end_is_excluded(check):
+    predictions = 2 * table(f"prediction_id requested_at {HOURS}", (1, day(0), 25.0), (2, day(0.25), math.nan))
+    shared = [(day(start), HOURS, 2, 1, 0.5, 1) for start in (-0.5, -0.25, 0)]
+    expected = [(day(-0.75), HOURS, 1, 0, 0.0, 1), *shared, (day(0.25), HOURS, 1, 1, 1.0, 0)]
+    check(monitors.stream_quality_monitor, expected, only=HOURS, served_predictions=predictions)
+
+
+def test_every_day_of_the_stream_is_held_against_all_computers(check):
+    counts = [(0, 4), (0, 3), (0, 1), (1, 0), *[(0, 0)] * 6]
+    shares = [((served + 0.5) / 6, (labelled + 0.5) / 13) for served, labelled in counts]
+    psi = sum((served - labelled) * math.log(served / labelled) for served, labelled in shares)
+    expected = [(day(number).date(), HOURS, 1, 20.0, psi, True) for number in range(3)]
+    check(monitors.stream_drift_trigger, expected, only=HOURS, computers=COHORTS, served_predictions=PREDICTIONS)
