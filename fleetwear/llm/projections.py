@@ -35,6 +35,7 @@ _SKETCH_BITS = 256
 # How far, in standard deviations, a linked pair's sketches may be further apart than expected.
 _SKETCH_TOLERANCE = 6
 _WINDOWS_PER_BLOCK = 8
+_ROWS_AT_ONCE = 64
 _ROUNDING_MARGIN = 1e-9
 _STRETCH = ["sweep", "family", "stretch"]
 _BYTES_PER_STRETCH = 64
@@ -60,27 +61,32 @@ def embedding_groups(
     null or non-finite component. A row with a null id is not kept. Different vectors under one id share
     a component. Ties in a code go by id. Other columns are not read. An empty table gives an empty result.
     """
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
-    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding").alias(f"half_{half}") for half in range(2)))
-    rows = vectors.select("vec_id", "embedding", "label", F.when(usable, digest).alias("digest"))
+    family = F.struct("label", F.size("embedding").alias("length"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), family, "embedding").alias(f"half_{half}") for half in range(2)))
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & (F.size("embedding") > 0)
+    named = vectors.where(usable).select(
+        F.col("vec_id").cast("long").alias("node"),
+        digest.alias("digest"),
+        family.alias("family"),
+        F.col("embedding").alias("vector"),
+    )
+    largest = vectors.where(F.isnotnull("label")).groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    signed = _signed(named, passes_needed(largest, window, threshold, recall), seed)
+    signs = (F.first(name).alias(name) for name in ("sketch", "codes"))
     points = checkpoint(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest", F.struct("label", F.size("embedding").alias("length")).alias("family"))
-        .agg(
-            F.min("vec_id").cast("long").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("vector"),
-        )
+        signed.groupBy("digest", "family").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *signs)
     )
-    largest = points.groupBy("family").count().agg(F.max("count")).first()[0] or 0
-    codes = _codes(points, passes_needed(largest, window, threshold, recall), seed)
+    codes = points.select("node", "family", "sketch", F.posexplode("codes").alias("sweep", "code"))
     places = checkpoint(_screen(_in_blocks(codes, largest, window), window, threshold))
-    candidates = checkpoint(points.join(places, "node", "left_semi"))
+    wanted = points.drop("sketch", "codes").join(places, "node", "left_semi")
+    candidates = checkpoint(wanted.join(named.drop("family").dropDuplicates(["node", "digest"]), ["node", "digest"]))
     components = connected_components(_verify(places, candidates, window, threshold))
-    found = points.select("digest", "node", "copies").join(
-        _count_links(candidates, components, threshold, tile_rows), "digest", "left"
+    counts = _count_links(candidates, components, threshold, tile_rows)
+    # Stored, this side gets a shuffle of its own, which lets Spark split the join of a very common vector.
+    found = checkpoint(
+        points.select("digest", "node", "copies").join(counts, "digest", "left").where("copies > 1 OR partners >= 0")
     )
+    rows = vectors.select("vec_id", F.when(usable, digest).alias("digest"))
     grouped = rows.join(found, "digest", "left").select(
         "vec_id",
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))).alias("n_links"),
@@ -124,9 +130,9 @@ def _screen(blocks: DataFrame, window: int, threshold: float) -> DataFrame:
 
     def screen(block: pa.Table) -> pa.Table:
         block, is_candidate = block.sort_by([("code", "ascending"), ("node", "ascending")]), np.zeros(len(block), bool)
-        sketches = pc.list_flatten(block["sketch"]).to_numpy().view(np.uint64).reshape(len(block), -1)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_numpy()), np.uint64).reshape(len(block), -1)
         block = block.drop_columns(["sketch", "code"]).append_column("rank", [np.arange(len(block))])
-        for first, second in _pairs_in_windows(block, sketches, window, is_plausible):
+        for first, second in _pairs_in_windows(block, np.asfortranarray(sketches), window, is_plausible):
             is_candidate[first] = is_candidate[second] = True
         return block.filter(is_candidate)
 
@@ -153,15 +159,15 @@ def _pairs_in_windows(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of the close rows of a sorted block whose ranks are at most a window apart."""
     ranks = block["rank"].to_numpy()
-    for start in range(0, len(rows), window):
-        close = is_close(rows[start : start + window], rows[start : start + 2 * window])
-        first, second = np.add(start, np.nonzero(close))
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        close = is_close(rows[start : start + _ROWS_AT_ONCE], rows[start : start + _ROWS_AT_ONCE + window])
+        first, second = np.add(start, np.divmod(np.flatnonzero(close), close.shape[1]))
         within = (first < second) & (ranks[second] - ranks[first] <= window)
         yield first[within], second[within]
 
 
-def _codes(points: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each point's ``code`` in each pass, the ``sweep``, and its ``sketch`` of further signs."""
+def _signed(rows: DataFrame, passes: int, seed: int) -> DataFrame:
+    """The rows with a finite, non-zero ``vector``, which gives way to a ``sketch`` and the ``codes`` of all passes."""
 
     def signs(matrix: np.ndarray, draw: int, bits: int) -> np.ndarray:
         return matrix @ np.random.default_rng([seed, draw]).standard_normal((matrix.shape[1], bits)) > 0
@@ -172,15 +178,15 @@ def _codes(points: DataFrame, passes: int, seed: int) -> DataFrame:
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 matrix = _matrix(alike["vector"])
-                sketches = np.packbits(signs(matrix, 0, _SKETCH_BITS), axis=1).view(np.int64)
-                named = alike.drop_columns("vector").append_column("sketch", pa.array(list(sketches)))
-                for sweep in range(1, passes + 1):
-                    codes = signs(matrix, sweep, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
-                    yield named.append_column("sweep", np.full(len(codes), sweep)).append_column("code", codes)
+                usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+                alike, matrix = alike.drop_columns("vector").filter(usable), matrix[usable]
+                sketches = map(bytes, np.packbits(signs(matrix, 0, _SKETCH_BITS), axis=1))
+                codes = [signs(matrix, sweep + 1, _CODE_BITS) @ (1 << np.arange(_CODE_BITS)) for sweep in range(passes)]
+                alike = alike.append_column("sketch", pa.array(sketches, pa.binary()))
+                yield alike.append_column("codes", pa.array(list(np.column_stack(codes)), pa.list_(pa.int64())))
 
-    added = StructType.fromDDL("sketch array<long>, sweep long, code long")
-    schema = StructType([*points.select("node", "family").schema, *added])
-    return points.select("node", "family", "vector").mapInArrow(encode, schema)
+    added = StructType.fromDDL("sketch binary, codes array<long>")
+    return rows.mapInArrow(encode, StructType([*rows.drop("vector").schema, *added]))
 
 
 def _count_links(points: DataFrame, components: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -225,7 +231,7 @@ def _dot(left: str, right: str) -> Column:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles, scaled by a power of two so that no square overflows."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -41,7 +41,8 @@ def test_groups_far_larger_than_the_window_have_all_their_links(spark, window):
     matrix = draw.permutation(np.float32(lone + tight + loose + chain + tight[:5] * 8 + loose[:3] * 2))
     labels = (np.arange(len(matrix)) % 9 == 0).astype(int)
     rows = zip(range(len(matrix)), matrix.tolist(), labels.tolist())
-    assert bag(embedding_groups(vectors(spark, rows), window=window, tile_rows=30)) == bag(plain_groups(matrix, labels))
+    found = embedding_groups(vectors(spark, rows), window=window, tile_rows=30)
+    assert bag(found) == bag(plain_groups(matrix, labels))
 
 
 def test_a_cluster_that_overfills_its_stretch_stays_one_group_without_broadcasts(spark, as_if_large):
