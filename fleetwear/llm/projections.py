@@ -193,17 +193,19 @@ def _count_links(points: DataFrame, components: DataFrame, threshold: float, til
     """The ``digest`` and ``component_id`` of each linked point, and its ``partners``: rows with another vector."""
     roots = components.select(F.col("component_id").alias("node"), "component_id").distinct()
     members = checkpoint(points.join(components.unionByName(roots), "node"))
+    # One id may hold vectors of several families, which share its component but are never compared.
+    group = ["component_id", "family"]
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
-    centres = checkpoint(members.groupBy("component_id").agg(mean.alias("centre")))
+    centres = checkpoint(members.groupBy(*group).agg(mean.alias("centre")))
     cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector")) * F.sqrt(_dot("centre", "centre")))
     near = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN, 1 + _ROUNDING_MARGIN)
-    members = checkpoint(members.join(centres, "component_id").withColumn("core", near.eqNullSafe(True)).drop("centre"))
-    shapes = members.groupBy("component_id").agg(
+    members = checkpoint(members.join(centres, group).withColumn("core", near.eqNullSafe(True)).drop("centre"))
+    shapes = members.groupBy(*group).agg(
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_rows"),
         F.ceil(F.count_if(F.col("core")) / tile_rows).alias("core_lots"),
         F.ceil(F.count_if(~F.col("core")) / tile_rows).alias("rim_lots"),
     )
-    members = members.join(checkpoint(shapes), "component_id")
+    members = members.join(checkpoint(shapes), group)
     in_core = members.where("core").selectExpr("digest", "component_id", "core_rows - copies AS partners")
 
     # The rim's lots come first. Each meets every lot, and the core's lots meet only the rim's.
@@ -211,8 +213,8 @@ def _count_links(points: DataFrame, components: DataFrame, threshold: float, til
         members.where("rim_lots > 0")
         .withColumn("lot", F.expr("if(core, rim_lots + pmod(digest.half_0, core_lots), pmod(digest.half_0, rim_lots))"))
         .withColumn("other", F.explode(F.expr("sequence(0, if(core, 0, core_lots) + rim_lots - 1)")))
-        .select("digest", "component_id", "copies", "vector", "lot", "other")
-        .groupBy("component_id", F.least("lot", "other"), F.greatest("lot", "other"))
+        .select("digest", *group, "copies", "vector", "lot", "other")
+        .groupBy(*group, F.least("lot", "other"), F.greatest("lot", "other"))
     )
 
     def count(tile: pa.Table) -> pa.Table:

@@ -75,6 +75,13 @@ def test_unusable_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     assert bag(embedding_groups(vectors(spark, rows))) == bag(expected)
 
 
+def test_an_id_with_several_lengths_and_labels_joins_groups_but_adds_no_links_across_them(spark):
+    shared_id = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0, 0.0], 1), (1, [1.0, 0.0], 2)]
+    others = [(2, [1.0, 0.1], 1), (3, [1.0, 0.1, 0.0], 1), (4, [1.0, 0.1], 2)]
+    expected = [(number, 1, 1, number == 1) for number, _, _ in shared_id + others]
+    assert bag(embedding_groups(vectors(spark, shared_id + others))) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [10**4, 10**9])
 def test_the_passes_keep_the_recall_as_a_label_grows(rows):
     meeting = (1 - math.acos(0.93) / math.pi) ** math.log2(rows / 512)
