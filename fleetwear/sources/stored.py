@@ -2,18 +2,23 @@
 
 Each change is written to a numbered folder of its own and counts once Spark has put the
 ``_SUCCESS`` marker there. A stopped job so leaves the earlier table readable, and a micro-batch
-that is replayed finds its number taken. A table has one writer at a time.
+that is replayed finds its number taken. A :class:`WeeklyLog` is arranged by time instead, and only
+its own stream reads it. Each has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetwear.functions.times import week_start
 from fleetwear.sources.workspace import MissingArtifactError, Workspace
 
 _COMMIT = "commit_no"
+_WEEK = "week"
 
 
 class AppendTable:
@@ -143,3 +148,32 @@ class UpsertTable(AppendTable):
     def _resolved(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.newest_by, _COMMIT]))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _COMMIT)
+
+
+@dataclass(frozen=True)
+class WeeklyLog:
+    """What a stream has taken in, with one folder per week of the column ``time``.
+
+    A micro-batch lists only the weeks that it asks for, however long the stream has run. One that is
+    replayed adds its rows again, so a reader has to expect copies.
+    """
+
+    folder: Workspace
+    time: str
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self.folder.exists("")
+
+    def write(self, rows: DataFrame, commit: int) -> None:
+        """Add a micro-batch's rows under its number."""
+        stamped = rows.withColumns({_COMMIT: F.lit(commit).cast("bigint"), _WEEK: week_start(self.time)})
+        stamped.write.mode("append").partitionBy(_WEEK).parquet(self.folder.root)
+
+    def read(self, schema: StructType, weeks: Iterable[date], before: int) -> DataFrame | None:
+        """The rows of earlier commits in the weeks that start on the given Mondays, or None if these have none."""
+        folders = [self.folder.path(name) for week in set(weeks) if self.folder.exists(name := f"{_WEEK}={week}")]
+        if not folders:
+            return None
+        stored = self.folder.spark.read.schema(StructType([*schema]).add(_COMMIT, "long")).parquet(*folders)
+        return stored.where(F.col(_COMMIT) < before).drop(_COMMIT)

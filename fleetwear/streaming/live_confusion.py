@@ -5,6 +5,8 @@ one task. Here both streams are merged and logged instead. Each micro-batch coun
 that it completes, against the part of the log that its computers and days can touch.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,33 +15,35 @@ from fleetwear.functions.values import f1_score, has_label, has_probability
 from fleetwear.operators.feedback import MATCH_WINDOW, new_pair_counts
 from fleetwear.operators.joins import join_per_key
 from fleetwear.schema import TARGET
-from fleetwear.sources.stored import AppendTable, UpsertTable
+from fleetwear.sources.stored import UpsertTable, WeeklyLog
 from fleetwear.sources.tables import stream_table
 from fleetwear.sources.workspace import Workspace
 from fleetwear.streaming.runner import Repeats, no_rows_like, run_stream
 
 _CELLS = ("tp", "fp", "fn", "tn")
+_REPEATED_EVENTS = Repeats(["is_report", "id"], "time")
 
 
 def stream_live_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match predictions with the reports of the next seven days and keep daily confusion counts."""
     workspace = Workspace.open(spark, output_dir)
-    log = AppendTable(workspace, "tables/confusion_events", partition_by=["week"])
+    log = WeeklyLog(workspace.child("tables/confusion_events"), "time")
     daily = UpsertTable(workspace, "tables/daily_confusion", ["request_date"])
 
     def update(batch: DataFrame, commit: int) -> None:
         events = batch.withColumn("is_new", F.lit(True))
-        if log.last_commit(before=commit) is not None:
-            earlier = _within_reach(log.read(before=commit), batch)
+        logged = log.read(batch.schema, _weeks_in_reach(batch), before=commit) if log.exists() else None
+        log.write(batch, commit)
+        if logged is not None:
+            earlier = _possible_partners(logged, batch).dropDuplicates(_REPEATED_EVENTS.keys)
             events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
         counts = _completed_pairs(events)
         if daily.last_commit(before=commit) is not None:
             counts = counts.unionByName(daily.read(before=commit).drop("f1"))
         daily.write(_per_day(counts), commit)
-        log.write(batch, commit)
 
     stream = _events(spark, data_dir)
-    run_stream(stream, workspace, "daily_confusion", update, Repeats(["is_report", "id"], "time"))
+    run_stream(stream, workspace, "daily_confusion", update, _REPEATED_EVENTS)
     if daily.commits():
         return daily.read()
     return _per_day(_completed_pairs(no_rows_like(stream).withColumn("is_new", F.lit(True))))
@@ -57,16 +61,20 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(has_label())
         .selectExpr("true as is_report", "report_id as id", "computer_id", "observed_at as time", TARGET)
     )
-    return predictions.unionByName(reports, allowMissingColumns=True).withColumn("week", week_start("time"))
+    return predictions.unionByName(reports, allowMissingColumns=True)
 
 
-def _within_reach(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """The logged events that may pair with one of the batch. Other weeks' folders are not read."""
+def _weeks_in_reach(batch: DataFrame) -> list[date]:
+    """The weeks in which an event of the batch may have a partner."""
     time, reach = F.col("time"), F.lit(MATCH_WINDOW)
     weeks = batch.select(F.explode(F.array(*map(week_start, (time - reach, time, time + reach))))).distinct()
-    in_reach = log.where(F.col("week").isin([week for (week,) in weeks.collect()]))
+    return [week for (week,) in weeks.collect()]
+
+
+def _possible_partners(logged: DataFrame, batch: DataFrame) -> DataFrame:
+    """The logged events whose computer has one of the other kind in the batch."""
     partners = batch.select("computer_id", (~F.col("is_report")).alias("is_report")).distinct()
-    return join_per_key(in_reach, partners, ["computer_id", "is_report"], "left_semi")
+    return join_per_key(logged, partners, ["computer_id", "is_report"], "left_semi")
 
 
 def _completed_pairs(events: DataFrame) -> DataFrame:
