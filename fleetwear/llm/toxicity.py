@@ -1,10 +1,13 @@
 """Toxic passages as the maximal-scoring segments of a text's word log-odds.
 
-A word's log-odds compare how many toxic and clean documents hold it, under a Dirichlet prior that
-pulls rare words towards neutral. Words without clear evidence cost a small penalty, so a clean text
-drifts downwards, and one linear scan finds every stretch that rises (Ruzzo and Tompa, 1999). In clean
-text the best such stretch follows an extreme-value law (Karlin and Altschul, 1990). Fitted to the clean
-examples, that law says how surprising a passage is in a text of its length.
+A word is known by its terms: itself and its stems. A labelled document votes for each term that it holds,
+once more for every doubling of its different words with that stem. A term's log-odds compare the toxic
+and the clean votes, under a Dirichlet prior that pulls rare terms towards neutral.
+
+Words without clear evidence cost a small penalty, so a clean text drifts downwards, and one linear scan
+finds every stretch that rises (Ruzzo and Tompa, 1999). In clean text the best such stretch follows an
+extreme-value law (Karlin and Altschul, 1990). Fitted to the clean examples, that law says how surprising
+a passage is in a text of its length.
 """
 
 import math
@@ -12,7 +15,8 @@ import re
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from types import ModuleType
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,38 +29,58 @@ from fleetwear.llm.monotone_trees import sigmoid
 from fleetwear.llm.text import WORD, Words, chain_hash, hash_strings, per_text, slices
 from fleetwear.session import checkpoint
 
+Votes = TypeVar("Votes", np.ndarray, Column)
+
 UNLABELLED = 2
 
-_STEM_CHARACTERS = 5
+_STEM_CHARACTERS = (4, 6)
 _SHINGLE_WORDS = 5
 _PUNCTUATION = string.punctuation + "“”„‘’«»¡¿…"
 # A term scores its log-odds less this many standard errors, and enters the lexicon if that exceeds the floor.
-_STANDARD_ERRORS = 2.0
+_STANDARD_ERRORS = 1.5
 _MIN_LOG_ODDS = 1.0
 _SEGMENTS = "n_words long, segments array<struct<start: long, end: long, log_odds: double>>"
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Sorted hashes of the words and stems that speak for toxicity, and the penalty for all others.
+class Prior:
+    """The made-up votes that every term gets from each class, in proportion to the class's real ones."""
 
-    ``log_odds`` has a column for a clean and for a toxic training document, which leave that document
-    out of the counts, and a column for all ``UNLABELLED`` ones.
-    """
+    clean: float
+    toxic: float
+
+    def log_odds(self, clean: Votes, toxic: Votes, functions: ModuleType = np) -> Votes:
+        """A cautious estimate from a term's votes. Columns need Spark's ``functions`` in place of NumPy's."""
+        clean, toxic = clean + self.clean, toxic + self.toxic
+        estimate = functions.log(toxic / clean) - math.log(self.toxic / self.clean)
+        return estimate - _STANDARD_ERRORS * functions.sqrt(1 / toxic + 1 / clean)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Sorted hashes of the terms that speak for toxicity, their ``votes`` by label, and the penalty for all others."""
 
     terms: np.ndarray
-    log_odds: np.ndarray
+    votes: np.ndarray
+    prior: Prior
     penalty: float
 
     def word_scores(self, words: Words, labels: np.ndarray) -> np.ndarray:
-        """The greater log-odds of each word and its stem, or minus the penalty."""
-        best = np.zeros((len(words.distinct), UNLABELLED + 1))
-        for hashes in _term_hashes(words) if len(self.terms) else ():
+        """The greatest log-odds among each word's terms, or minus the penalty.
+
+        A training document is scored without its own votes, and so like an ``UNLABELLED`` one.
+        """
+        forms, kinds = _terms(words)
+        best = np.zeros(len(forms))
+        for hashes in kinds if len(self.terms) else ():
             places = np.searchsorted(self.terms, hashes) % len(self.terms)
-            found = self.terms[places] == hashes
-            best[found] = np.maximum(best[found], self.log_odds[places[found]])
-        scores = best[words.codes, labels[words.owner]]
-        return np.where(scores > 0, scores, -self.penalty)
+            listed = np.flatnonzero((self.terms[places] == hashes)[forms])
+            term, owner = places[forms[listed]], words.owner[listed]
+            pairs, votes = _votes(places, forms[listed], owner)
+            own = votes[np.searchsorted(pairs, term << 32 | owner)]
+            others = (self.votes[term, label] - own * (labels[owner] == label) for label in (0, 1))
+            best[listed] = np.maximum(best[listed], self.prior.log_odds(*others))
+        return np.where(best > _MIN_LOG_ODDS, best, -self.penalty)
 
     def segments(self, texts: pa.Array, labels: pa.Array) -> dict[str, np.ndarray | list]:
         """Each text's number of words and its maximal segments, as code points and score."""
@@ -112,7 +136,7 @@ def fit_toxicity_model(
     """Learn from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean) and the texts of those documents.
 
     At most ``max_training_rows`` labelled documents are used, and the ``max_terms`` most telling terms
-    are kept. ``prior`` is the number of made-up documents per term, shared between the classes by their
+    are kept. ``prior`` is the number of made-up votes per term, shared between the classes by their
     sizes. Copies of a text count once. Null and contradictory labels are ignored. Without toxic examples
     nothing is called toxic.
     """
@@ -175,11 +199,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(segment.first, segment.last, segment.high - segment.low) for segment in found]
 
 
-def _term_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each distinct word, without case and outer punctuation, and of its stem."""
-    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION)
-    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_CHARACTERS)
-    return hash_strings(plain).view(np.int64), ~hash_strings(stems).view(np.int64)
+def _terms(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of each word's form without case and outer punctuation, and the forms' hashes per kind of term."""
+    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), _PUNCTUATION).dictionary_encode()
+    kinds = [hash_strings(plain.dictionary)]
+    for length in _STEM_CHARACTERS:
+        stems = pc.utf8_slice_codeunits(plain.dictionary, 0, length).dictionary_encode()
+        kinds.append(chain_hash(hash_strings(stems.dictionary), np.uint64(length))[stems.indices.to_numpy()])
+    return plain.indices.to_numpy().astype(np.int64)[words.codes], [hashes.view(np.int64) for hashes in kinds]
+
+
+def _votes(term_of_form: np.ndarray, forms: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs ``term << 32 | text`` among some words, and that text's votes for that term."""
+    held = np.sort(forms << 32 | owner)
+    form, holder = np.divmod(held[np.diff(held, prepend=-1) != 0], 2**32)
+    pairs, different = np.unique(term_of_form[form] << 32 | holder, return_counts=True)
+    return pairs, 1 + np.ceil(np.log2(different)).astype(np.int64)
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -200,36 +235,33 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of documents and term: how many clean and how many toxic ones hold it."""
+    """Per slice of documents and term: its clean and its toxic votes, and the most that one clean text gave."""
     for batch in batches:
         for texts, labels in slices(batch["text"], batch["label"], size=8 * 2**20):
             words = Words.of(texts)
-            for hashes in _term_hashes(words):
+            forms, kinds = _terms(words)
+            for hashes in kinds:
                 terms, codes = np.unique(hashes, return_inverse=True)
-                pairs = np.sort(codes[words.codes] * len(texts) + words.owner)
-                term, holder = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], len(texts))
-                counts = np.bincount(2 * term + labels.to_numpy()[holder], minlength=2 * len(terms))
-                yield pa.record_batch({"term": terms, "clean": counts[::2], "toxic": counts[1::2]})
-
+                pairs, votes = _votes(codes, forms, words.owner)
+                term, holder = np.divmod(pairs, 2**32)
+                toxic, starts = votes * labels.to_numpy()[holder], np.flatnonzero(np.diff(term, prepend=-1))
+                sums = {"clean": np.add.reduceat(votes - toxic, starts), "toxic": np.add.reduceat(toxic, starts)}
+                yield pa.record_batch({"term": terms, **sums, "of_one": np.maximum.reduceat(votes - toxic, starts)})
 
-def _fit_lexicon(examples: DataFrame, max_terms: int, prior: float, penalty: float) -> Lexicon:
-    partial = examples.mapInArrow(_count_terms, "term long, clean long, toxic long")
-    counts = checkpoint(partial.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    all_clean, all_toxic = ((total or 0) + 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first())
-    toxic_share = all_toxic / (all_clean + all_toxic)
 
-    def log_odds(without_label: int) -> Column:
-        clean = F.greatest(F.col("clean") - int(without_label == 0), F.lit(0)) + prior * (1 - toxic_share)
-        toxic = F.greatest(F.col("toxic") - int(without_label == 1), F.lit(0)) + prior * toxic_share
-        estimate = F.log(toxic / clean) - math.log(all_toxic / all_clean)
-        cautious = estimate - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
-        return F.when(cautious > _MIN_LOG_ODDS, cautious).otherwise(0.0)
+def _fit_lexicon(examples: DataFrame, max_terms: int, prior_votes: float, penalty: float) -> Lexicon:
+    partial = examples.mapInArrow(_count_terms, "term long, clean long, toxic long, of_one long")
+    sums = (F.sum(name).alias(name) for name in ("clean", "toxic"))
+    counts = checkpoint(partial.groupBy("term").agg(*sums, F.max("of_one").alias("of_one")))
+    totals = [(total or 0) + 1 for total in counts.agg(F.sum("clean"), F.sum("toxic")).first()]
+    prior = Prior(*(prior_votes * total / sum(totals) for total in totals))
 
-    columns = [log_odds(label).alias(f"log_odds_{label}") for label in range(UNLABELLED + 1)]
-    telling = counts.select("term", "toxic", *columns).where("greatest(log_odds_0, log_odds_1, log_odds_2) > 0")
-    best = telling.orderBy(F.desc(F.col("toxic") * F.col("log_odds_2")), "term").limit(max_terms)
-    terms, *scores = (column.to_numpy() for column in best.drop("toxic").toArrow().sort_by("term").columns)
-    return Lexicon(terms, np.column_stack(scores), penalty)
+    # A term is also needed if it only tells once a clean training document's own votes are left out.
+    telling = counts.where(prior.log_odds(counts.clean - counts.of_one, counts.toxic, F) > _MIN_LOG_ODDS)
+    weight = counts.toxic * prior.log_odds(counts.clean, counts.toxic, F)
+    best = telling.orderBy(F.desc(weight), "term").limit(max_terms).select("term", "clean", "toxic")
+    terms, *votes = (column.to_numpy() for column in best.toArrow().sort_by("term").columns)
+    return Lexicon(terms, np.column_stack(votes), prior, penalty)
 
 
 def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
@@ -243,7 +275,7 @@ def _fit_law(clean: DataFrame) -> ExtremeValueLaw:
 
 def _fit_curve(labels: np.ndarray, evidence: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Logistic regression by Newton's method, drawn weakly towards a curve that starts below one half."""
-    design, start, pull = np.column_stack([np.ones(len(labels)), evidence]), np.array([-2.0, 1.0]), 0.1
+    design, start, pull = np.column_stack([np.ones(len(labels)), evidence]), np.array([-2.0, 1.0]), 0.001
 
     def loss(curve: np.ndarray) -> float:
         margin = design @ curve

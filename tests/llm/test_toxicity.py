@@ -72,6 +72,22 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark, ro
     assert score_toxicity(documents(spark, [(1, harmless)]), learned).first().score < 0.5
 
 
+def test_a_stem_is_learned_from_a_few_texts_that_hold_many_of_its_forms(spark, rows):
+    draw = random.Random(2)
+
+    def inflected(number: int) -> str:
+        return " ".join(f"{prose(draw, 15)} frobnic{number}{ending}" for ending in "aeiou")
+
+    rare = [(1000 + number, inflected(number)) for number in range(4)]
+    # Now and then a clean text has one such word too.
+    harmless = [(2000 + number, f"{prose(draw, 200)} frobnic") for number in range(3)]
+    known = [(number, int(number % 6 == 0)) for number, _ in rows]
+    known += [(number, int(number < 2000)) for number, _ in rare + harmless]
+    learned = fit_toxicity_model(documents(spark, rows + rare + harmless), labels(spark, known))
+    unseen = documents(spark, [(1, inflected(9)), (2, f"{prose(draw, 200)} frobnic")])
+    assert [row.score >= 0.5 for row in score_toxicity(unseen, learned).collect()] == [True, False]
+
+
 def test_odd_rows_get_the_lowest_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and len({row.score for row in scored}) == 1
