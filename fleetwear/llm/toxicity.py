@@ -218,7 +218,7 @@ def _votes(term_of_form: np.ndarray, forms: np.ndarray, owner: np.ndarray) -> tu
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One document per label and least shingle hash. Near copies of a toxic text would taint all its words."""
+    """One row per label and least shingle hash. Near copies of a toxic text would taint all its words."""
 
     def least_shingle(texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words.of(texts)
@@ -230,8 +230,14 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         return {"least": least}
 
     signed = examples.select("doc_id", "label", per_text(least_shingle, "least long")("text").least.alias("least"))
-    chosen = checkpoint(signed.groupBy("label", "least").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    return examples.join(F.broadcast(chosen), "doc_id", "left_semi")
+    per_id = signed.groupBy("doc_id", "label").agg(F.min("least").alias("least"), F.count("*").alias("rows"))
+    firsts = per_id.groupBy("label", "least").agg(F.min(F.struct("doc_id", "rows")).alias("first"))
+    chosen = checkpoint(firsts.select("first.*"))
+    single, repeated = (
+        examples.join(F.broadcast(chosen.where(rows)), "doc_id", "left_semi") for rows in ("rows = 1", "rows > 1")
+    )
+    # Only the texts of an id that has several rows are shuffled.
+    return single.unionByName(repeated.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

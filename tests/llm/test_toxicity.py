@@ -88,6 +88,13 @@ def test_a_stem_is_learned_from_a_few_texts_that_hold_many_of_its_forms(spark, r
     assert [row.score >= 0.5 for row in score_toxicity(unseen, learned).collect()] == [True, False]
 
 
+def test_a_row_that_fills_a_third_of_the_table_votes_once(spark, rows):
+    known = labels(spark, [(number, int(number % 6 == 0)) for number, _ in rows])
+    plain, flooded = (fit_toxicity_model(documents(spark, rows + rows[:1] * times), known) for times in (0, 300))
+    assert np.array_equal(plain.lexicon.votes, flooded.lexicon.votes)
+    assert (flooded.intercept, flooded.slope) == pytest.approx((plain.intercept, plain.slope))
+
+
 def test_odd_rows_get_the_lowest_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(scored) == len(odd_rows()) and len({row.score for row in scored}) == 1
