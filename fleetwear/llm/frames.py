@@ -53,6 +53,13 @@ def attach(
     return joined.withColumns(dict(columns(F.col(found)))).drop(own, found)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Store the rows and free the shuffles that made them at once, instead of at some later garbage collection."""
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The ``doc_id``, ``text`` and ``label`` of up to ``max_rows`` labelled documents, drawn by a hash of the id.
 

@@ -3,7 +3,8 @@
 A pass gives each vector a code of the signs of its projections on random directions, sorts the vectors
 of each label by that code, and compares each with a window of its successors. Close vectors share a long
 start of the code in some pass. The verified pairs of all passes are united into components. The passes
-move only codes and short sketches; a vector follows if its window holds a plausible partner.
+move only codes and short sketches; a vector follows if its window holds a plausible partner. They run a
+few at a time, so the executors' disks need not grow with their number.
 
 The first bits of the code cut the order into stretches of a few windows, each sorted by one task. Only a
 stretch that a dense cluster overfills is ranked across tasks and cut into overlapping blocks.
@@ -15,6 +16,7 @@ with each other and need no comparison. Only the others are compared, in tiles o
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwear.llm.components import LINKS, Clusters, connected_components
+from fleetwear.llm.frames import checkpoint_and_release
 from fleetwear.operators.ordered import running_count, scan_groups
 from fleetwear.schema import SEED
 from fleetwear.session import broadcast_limit, checkpoint
@@ -47,6 +50,7 @@ def embedding_groups(
     threshold: float = 0.93,
     window: int = 512,
     recall: float = 0.999,
+    passes_at_once: int = 8,
     tile_rows: int = 1024,
     seed: int = SEED,
 ) -> DataFrame:
@@ -56,6 +60,7 @@ def embedding_groups(
     ``threshold``. There are enough passes to find a lone pair right at the threshold with the chance
     ``recall``, if the other vectors are spread evenly. A component is named by its smallest id, which
     is the one kept. Equal vectors, repeated rows among them, are searched once and link with each other.
+    ``passes_at_once`` and ``tile_rows`` bound the shuffle files and a task's memory; they change no result.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or has a
     null or non-finite component. A row with a null id is not kept. Different vectors under one id share
@@ -71,13 +76,16 @@ def embedding_groups(
         F.col("embedding").alias("vector"),
     )
     largest = vectors.where(F.isnotnull("label")).groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    signed = _signed(named, passes_needed(largest, window, threshold, recall), seed)
+    passes = passes_needed(largest, window, threshold, recall)
+    signed = _signed(named, passes, seed)
     signs = (F.first(name).alias(name) for name in ("sketch", "codes"))
     points = checkpoint(
         signed.groupBy("digest", "family").agg(F.min("node").alias("node"), F.count("*").alias("copies"), *signs)
     )
     codes = points.select("node", "family", "sketch", F.posexplode("codes").alias("sweep", "code"))
-    places = checkpoint(_screen(_in_blocks(codes, largest, window), window, threshold))
+    lots = (codes.where(f"sweep div {passes_at_once} = {lot}") for lot in range(math.ceil(passes / passes_at_once)))
+    screened = (_screen(_in_blocks(lot, largest, window), window, threshold) for lot in lots)
+    places = reduce(DataFrame.unionByName, map(checkpoint_and_release, screened))
     wanted = points.drop("sketch", "codes").join(places, "node", "left_semi")
     candidates = checkpoint(wanted.join(named.drop("family").dropDuplicates(["node", "digest"]), ["node", "digest"]))
     components = connected_components(_verify(places, candidates, window, threshold))
