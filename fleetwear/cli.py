@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from fleetwear.catalog import JOBS
 from fleetwear.plans.ingestion import import_csv_delivery
@@ -13,23 +15,45 @@ from fleetwear.sources.workspace import Workspace
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command. A job that fails ends the program with an error."""
-    options = _parser().parse_args(arguments)
+    parser = argparse.ArgumentParser(prog="fleetwear", description=__doc__)
+    add_command = parser.add_subparsers(required=True).add_parser
+    add_job_commands(add_command, JOBS)
+    load = add_command("import-csv", parents=[_spark_options()], help="make input tables from two CSV files")
+    load.add_argument("original", help="the CSV file of the reference cohort")
+    load.add_argument("augmented", help="the same records with the current cohort appended")
+    load.set_defaults(action=_import_csv)
+    carry_out(parser.parse_args(arguments))
+
+
+def add_job_commands(
+    add_command: Callable[..., argparse.ArgumentParser], jobs: Mapping[str, Callable[..., DataFrame]]
+) -> None:
+    """Offer ``list`` and ``run`` for the given jobs."""
+    add_command("list", help="show every job and what it does").set_defaults(action=_list_jobs, jobs=jobs)
+    run = add_command("run", parents=[_spark_options()], help="run one job")
+    run.add_argument("job", choices=jobs, metavar="JOB", help="a name that 'list' shows")
+    run.add_argument("--output-dir", required=True, help="the workspace for tables, reports and models")
+    run.set_defaults(action=_run_job, jobs=jobs)
+
+
+def carry_out(options: argparse.Namespace) -> None:
+    """Do what a parsed command says, logging the jobs' records."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fleetwear").setLevel(logging.INFO)
     options.action(options)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in options.jobs.items():
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    job = JOBS[options.job]
+    job = options.jobs[options.job]
     storage = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     workspace = Workspace.open(spark, options.output_dir)
-    workspace.publish(job(spark, options.data_dir, **storage), f"results/{options.job}").show(truncate=False)
+    workspace.publish(job(spark, options.data_dir, **storage), f"results/{options.job}").show(truncate=80)
     print(f"The whole result is in {workspace.path('results')}/{options.job}")
 
 
@@ -37,22 +61,8 @@ def _import_csv(options: argparse.Namespace) -> None:
     import_csv_delivery(build_session(options.master), options.original, options.augmented, options.data_dir)
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_spark = argparse.ArgumentParser(add_help=False)
-    on_spark.add_argument("--data-dir", required=True, help="the folder of input tables")
-    on_spark.add_argument("--master", help="the Spark master, unless spark-submit names it")
-
-    parser = argparse.ArgumentParser(prog="fleetwear", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show every job and what it does").set_defaults(action=_list_jobs)
-
-    run = commands.add_parser("run", parents=[on_spark], help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB", help="a name that 'list' shows")
-    run.add_argument("--output-dir", required=True, help="the workspace for tables, reports and models")
-    run.set_defaults(action=_run_job)
-
-    load = commands.add_parser("import-csv", parents=[on_spark], help="make input tables from two CSV files")
-    load.add_argument("original", help="the CSV file of the reference cohort")
-    load.add_argument("augmented", help="the same records with the current cohort appended")
-    load.set_defaults(action=_import_csv)
-    return parser
+def _spark_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--data-dir", required=True, help="the folder of input tables")
+    options.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    return options
