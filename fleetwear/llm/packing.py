@@ -12,13 +12,14 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwear.session import shuffle_partitions
 
 _DOCUMENTS_PER_LOT = 4096
+_BUCKETS_PER_TASK = 4
 _MAX_OPEN_SEQUENCES = 8192
 
 
@@ -88,27 +89,49 @@ class Packer:
         return self._started - 1
 
 
-def lots_for(docs: DataFrame) -> int:
-    """A number of lots in which the documents' pieces pack tightly and fast. Each has one short piece at most."""
-    return max(math.ceil(docs.count() / _DOCUMENTS_PER_LOT), 1)
+@dataclass(frozen=True)
+class Lots:
+    """How pieces are dealt into ``count`` lots. Ids are hashed into ``buckets``, of which some may be ``crowded``."""
+
+    count: int
+    buckets: int = 1
+    crowded: tuple[int, ...] = ()
+
+    def number(self) -> Column:
+        """A piece's lot. Copies of a piece share one, but in a crowded bucket only those of one partition."""
+        salt = [F.when(_bucket(self.buckets).isin(*self.crowded), F.spark_partition_id())] if self.crowded else []
+        return F.pmod(F.xxhash64("doc_id", "piece", "length", *salt), F.lit(self.count))
 
 
-def pack_pieces(pieces: DataFrame, lots: int, fit: BestFit = BestFit()) -> DataFrame:
+def lots_for(docs: DataFrame) -> Lots:
+    """Lots in which the documents' pieces pack tightly and fast, as a document has one short piece at most.
+
+    A bucket is crowded if a repeated or null id fills it far beyond its share.
+    """
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    sizes = dict(docs.groupBy(_bucket(buckets)).count().collect())
+    rows = sum(sizes.values())
+    crowded = sorted(bucket for bucket, size in sizes.items() if size > 2 * rows / buckets + _DOCUMENTS_PER_LOT)
+    return Lots(max(math.ceil(rows / _DOCUMENTS_PER_LOT), 1), buckets, tuple(crowded))
+
+
+def pack_pieces(pieces: DataFrame, lots: Lots, fit: BestFit = BestFit()) -> DataFrame:
     """Add the ``sequence_id`` and the gapless ``offset`` of each piece (``doc_id``, ``piece``, ``length``).
 
     The pieces are dealt by a hash into ``lots`` that are packed side by side; a task streams its
     pieces and holds only the open sequences. Pieces of equal length are placed in the order of
-    their ids, so the result does not depend on the partitioning.
+    their ids, so without a crowded bucket the result does not depend on the partitioning.
 
     Repeated rows and rows with a null id are all packed. Other columns, such as the token ids, are
     carried along, and the two new ones replace any with their names. An empty table stays empty.
     A length that is null, not positive or beyond a capacity is an error.
     """
     # A lot is known by its first sequence number, which leaves room for 2^32 sequences in each.
-    lot = F.shiftleft(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots)), 32)
+    lot = F.shiftleft(lots.number(), 32)
     rows = pieces.drop("sequence_id", "offset").select(lot.alias("lot"), F.struct("*").alias("row"))
     order = "lot", F.desc("row.length"), "row.doc_id", "row.piece"
-    in_order = rows.repartition(min(lots, shuffle_partitions(rows.sparkSession)), "lot").sortWithinPartitions(*order)
+    tasks = min(lots.count, shuffle_partitions(rows.sparkSession))
+    in_order = rows.repartitionById(tasks, (F.shiftright("lot", 32) % tasks).cast("int")).sortWithinPartitions(*order)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
@@ -123,3 +146,7 @@ def pack_pieces(pieces: DataFrame, lots: int, fit: BestFit = BestFit()) -> DataF
 
     schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return in_order.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(buckets))
