@@ -20,6 +20,8 @@ from fleetwear.sources.workspace import Workspace
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_PROGRESS = "corpus/finished_stages.json"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, those with a null or empty text among them."""
@@ -58,9 +60,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as ``corpus/<stage>`` and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is stored as ``corpus/<stage>`` and read by the next.
+
+    With ``resume``, the stages that the last run in ``output_dir`` finished are not done again.
+    """
     workspace, docs = Workspace.open(spark, output_dir), read_table(spark, sf_dir, "documents")
+    finished = workspace.read_json(_PROGRESS) if resume and workspace.exists(_PROGRESS) else []
+    workspace.write_json(_PROGRESS, finished)
     for name, stage in STAGES:
-        docs = workspace.publish(stage(spark, docs, sf_dir), f"corpus/{name}")
+        if name not in finished:
+            workspace.publish(stage(spark, docs, sf_dir), f"corpus/{name}")
+            finished.append(name)
+            workspace.write_json(_PROGRESS, finished)
+        docs = spark.read.parquet(workspace.require(f"corpus/{name}"))
     return docs
