Shuffle narrower and fewer rows in live_version_metrics

Symptom: live_version_metrics wrote and read 234 MB of shuffle for 57 MB of input.
Evidence: Its two as-of joins moved 133 MB, each prediction with a random hash and, in the first, its id and a second copy of its time; another 61 MB went on ranking scores, most of which have no truth.
Fix: Leave out of each shuffle what the next step does not need: scan_groups drops its tie-breaker before the shuffle and computes sort keys after it, as-of facts are shuffled once, and the truth is looked up first so that predictions without one go on without a score.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 719 -> 822 s, shuffle 2.34 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 2736 -> 2082 s, shuffle 14.37 -> 7.48 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 800 -> 815 s, shuffle 2.30 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -68,39 +68,49 @@ def scan_groups(
     scans: Mapping[str, Scan],
     *,
     cheap_to_reread: bool = False,
+    split_ties: bool = False,
 ) -> DataFrame:
     """Add one column per scan, computed within each group of ``keys`` in ascending ``order``.
 
     The order has to tell the rows of a group apart, since equal rows stay in one slice. Large
     inputs are read more than once and are checkpointed first, unless the caller says that they
     are ``cheap_to_reread``, as a plain table scan is.
+
+    With ``split_ties`` the caller accepts equal rows in any order, and a crowd of them is shared
+    between slices without a tie-breaker entering the shuffle.
     """
-    order = [as_column(column) for column in order]
+    columns, order = rows.columns, [as_column(column) for column in order]
     if is_small(rows):
         return _scan_partitions(rows, keys, order, scans)
-    if not cheap_to_reread:
+    cut_by = order
+    if split_ties:
+        # The checkpoint gives every pass the same numbers.
+        rows, cut_by = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id())), [*order, F.col("_tie")]
+    elif not cheap_to_reread:
         rows = checkpoint(rows)
 
     group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(F.xxhash64(group).alias("group_hash"), *(c.alias(f"by_{i}") for i, c in enumerate(order)))
+    position = F.struct(F.xxhash64(group).alias("group_hash"), *(c.alias(f"by_{i}") for i, c in enumerate(cut_by)))
     cuts, cut_count = _cut_points(rows.select(position.alias("position")))
     if not cut_count:
-        return _scan_partitions(rows, keys, order, scans)
-
-    def sliced(part: DataFrame) -> DataFrame:
-        located = part.withColumns({"_cuts": cuts.scalar(), "_position": position})
-        return count_up_to(located, "_cuts", "_position", "_slice", cut_count).drop("_cuts", "_position")
+        return _scan_partitions(rows.select(*columns), keys, order, scans)
 
     # Only a group with a cut in it spans slices. Both broadcasts are thus bounded by MAX_SLICES:
-    # one row per cut, and at most two slices per cut.
+    # one row per cut, and at most two slices per cut. Any other group needs no search and gets slice 0.
     cut_groups = cuts.select(F.explode(F.array_distinct("cuts.group_hash")).alias("_cut_group"))
-    spanning = rows.join(F.broadcast(cut_groups), F.xxhash64(group) == F.col("_cut_group"), "left_semi")
-    carried = _carried_into_slices(sliced(spanning).withColumn("_group", group), scans)
-
-    scanned = _scan_partitions(sliced(rows), [*keys, "_slice"], order, scans)
+    marked = rows.join(F.broadcast(cut_groups), F.xxhash64(group) == F.col("_cut_group"), "left")
+    is_cut = F.isnotnull("_cut_group")
+    located = marked.withColumns({"_cuts": F.when(is_cut, cuts.scalar()), "_position": position})
+    sliced = count_up_to(located, "_cuts", "_position", "_slice", cut_count)
+    carried = _carried_into_slices(sliced.where(is_cut).withColumn("_group", group), scans)
+
+    # A window's own shuffle would also carry every computed order and value. The number of partitions
+    # is stated, or Spark would merge these lighter ones and sort more rows in a task.
+    dealt = sliced.select(*columns, "_slice").repartition(shuffle_partitions(rows.sparkSession), *keys, "_slice")
+    scanned = _scan_partitions(dealt, [*keys, "_slice"], order, scans)
     joined = scanned.withColumn("_group", group).join(F.broadcast(carried), ["_group", "_slice"], "left")
     return joined.select(
-        *rows.columns,
+        *columns,
         *(scan.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, scan in scans.items()),
     )
 

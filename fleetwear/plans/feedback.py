@@ -9,6 +9,7 @@ from fleetwear.operators.metrics import evaluate
 from fleetwear.operators.runs import with_version_in_force
 from fleetwear.operators.traffic import once_each
 from fleetwear.schema import TARGET
+from fleetwear.session import checkpoint
 from fleetwear.sources.stored import UpsertTable
 from fleetwear.sources.tables import read_table
 from fleetwear.sources.workspace import Workspace
@@ -43,8 +44,13 @@ def live_version_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["fleet_id", "registry_version"]
     scored = read_table(spark, data_dir, "served_predictions").where(has_probability())
     predictions = once_each(scored, "fleet_id", "computer_id", "requested_at", "probability")
-    versioned = with_version_in_force(predictions, read_table(spark, data_dir, "model_versions"))
     with_truth = feedback.with_next_truth(
-        versioned.dropna(subset=keys).drop("model_name"), read_table(spark, data_dir, "label_reports")
+        predictions.drop("prediction_id"), read_table(spark, data_dir, "label_reports")
     )
-    return evaluate(with_truth, keys).select(*keys, "n", "labelled", "positives", "roc_auc", "f1")
+    # A prediction without a truth is counted but not ranked. Without scores, those of a version add up to one row.
+    ranked_score = F.when(has_label(), F.col("probability")).alias("probability")
+    outcomes = with_truth.select("fleet_id", "requested_at", ranked_score, TARGET)
+    versioned = with_version_in_force(outcomes, read_table(spark, data_dir, "model_versions"))
+    # Otherwise the tasks that sort whole fleets by time would also hold the counts per score.
+    in_service = checkpoint(versioned.dropna(subset=keys).select(*keys, "probability", TARGET))
+    return evaluate(in_service, keys).select(*keys, "n", "labelled", "positives", "roc_auc", "f1")
