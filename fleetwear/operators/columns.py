Compare ordinary fleets after one shuffle in fleet_serving_drift

Symptom: fleet_serving_drift wrote and read 209 MB of shuffle for 85 MB of input.
Evidence: Records were first turned into one row per feature, and these were shuffled twice: 89 MB to count each value and 85 MB to sort the counts.
Fix: compare_distributions shuffles a group that fits into a task once, as whole rows, and counts and sorts it in place; larger groups, found in a sample and listed in a broadcast of at most 65,536 hashes, are still combined and sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 526 s, shuffle 2.13 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 2714 -> 1645 s, shuffle 13.91 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 1174 -> 336 MB; with hot keys, at 1 GB of input CPU 682 -> 554 s, shuffle 2.06 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -10,15 +10,25 @@ from fleetwear.session import checkpoint
 from fleetwear.sources.tables import local_table
 
 
-def all_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: the ``keep`` columns, ``column_name`` and the ``value`` as a double."""
+def all_values(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, partitioned: bool = False
+) -> DataFrame:
+    """One row per cell: the ``keep`` columns, ``column_name`` and the ``value`` as a double.
+
+    Rows that are ``partitioned`` by kept columns are stacked, since Spark forgets that after an unpivot.
+    """
     doubles = rows.select(*keep, *(F.col(name).cast("double") for name in columns))
+    if partitioned:
+        cells = (part for name in columns for part in (F.lit(name), F.col(name)))
+        return doubles.select(*keep, F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
     return doubles.unpivot(list(keep), list(columns), "column_name", "value")
 
 
-def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def finite_values(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, partitioned: bool = False
+) -> DataFrame:
     """Like :func:`all_values`, without nulls, NaN and infinities."""
-    return all_values(rows, columns, keep).where(is_finite("value"))
+    return all_values(rows, columns, keep, partitioned=partitioned).where(is_finite("value"))
 
 
 def aggregate_columns(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwear.functions.values import as_column, computed_once
 from fleetwear.schema import SEED
-from fleetwear.session import checkpoint, is_small, setting, shuffle_partitions
+from fleetwear.session import checkpoint, is_small, setting, shuffle_partitions, source_bytes
 
 MAX_SLICES = 2**16
 
@@ -115,6 +115,37 @@ def scan_groups(
     )
 
 
+def is_worth_splitting(rows: DataFrame, fan_out: int) -> bool:
+    """Whether the input repays :func:`split_by_group_size`, which takes ``fan_out`` times the tasks and buffers."""
+    return source_bytes(rows) > fan_out * int(setting(rows.sparkSession, "smallInputBytes"))
+
+
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], fan_out: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that fit into a slice, partitioned by ``keys``, and those of the larger groups.
+
+    The first can be aggregated and given to :func:`scan_small_groups` without another shuffle. Groups
+    and partitions are sized for each row becoming ``fan_out`` rows. The sizes come from a sample,
+    which decides only on which side a group is.
+    """
+    spark, rows = rows.sparkSession, checkpoint(rows)
+    group = F.xxhash64(*keys)
+    slice_rows = max(int(setting(spark, "sliceRows")) // fan_out, _SAMPLE_PER_SLICE)
+    sample = rows.select(group.alias("_large_group")).sample(_SAMPLE_PER_SLICE / slice_rows, SEED)
+    sizes = sample.groupBy("_large_group").count()
+    # The limit bounds the broadcast. Any further group has less than one in MAX_SLICES of the rows, a slice's share.
+    largest = sizes.where(F.col("count") > _SAMPLE_PER_SLICE).orderBy(F.desc("count")).limit(MAX_SLICES)
+    large_groups = F.broadcast(checkpoint(largest.select("_large_group")))
+    small, large = (rows.join(large_groups, group == F.col("_large_group"), how) for how in ("left_anti", "left_semi"))
+    return small.repartition(fan_out * shuffle_partitions(spark), *keys), large
+
+
+def scan_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """Like :func:`scan_groups` for groups known to fit into a task. It keeps the rows' partitioning."""
+    return _scan_partitions(rows, keys, [as_column(column) for column in order], scans)
+
+
 def count_up_to(rows: DataFrame, sorted_array: str, value: str, name: str, longest: int) -> DataFrame:
     """Add the number of elements of a sorted array column that do not exceed the row's value.
 
